@@ -23,7 +23,10 @@ MONTH_ABBREVIATIONS = [name[:3].lower() for name in MONTH_NAMES]
 
 # Text that counts as a number: optional sign, digits with an optional fraction,
 # optional exponent, surrounding white space.  Thousands separators do not.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# A whole number: digits, optionally followed by a point and zeros ('2019', '2019.0').
+WHOLE_NUMBER_PATTERN = r"[+-]?[0-9]+"
 
 _UNICODE_EDGE_SPACE = r"(?U)^\s+|\s+$"
 _UNICODE_BLANK = r"(?U)^\s*$"
@@ -33,6 +36,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _whole_match(text: Column, pattern: str) -> Column:
+    """``text`` without surrounding white space when all of it matches ``pattern``, else null.
+
+    Each parser references its input exactly once, so nested parsers stay small after
+    Catalyst inlines them into one projection.
+    """
+    return F.nullif(F.regexp_extract(text, rf"(?U)^\s*({pattern})\s*$", 1), F.lit(""))
+
+
 def utrim(col: Column | str) -> Column:
     """Strip white space at both ends, Unicode spaces and tabs included (``trim`` only strips blanks)."""
     return F.regexp_replace(_c(col), _UNICODE_EDGE_SPACE, "")
@@ -40,21 +52,19 @@ def utrim(col: Column | str) -> Column:
 
 def is_blank(col: Column | str) -> Column:
     """True when the value is null or only white space; never null itself."""
-    c = _c(col)
-    return c.isNull() | c.cast("string").rlike(_UNICODE_BLANK)
+    return F.coalesce(~_c(col).cast("string").rlike(r"(?U)\S"), F.lit(True))
 
 
 def to_number(col: Column | str) -> Column:
     """Lenient numeric parse to double; text that is not a plain number becomes null."""
-    c = _c(col)
-    text = utrim(c.cast("string"))
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return _whole_match(_c(col).cast("string"), NUMBER_PATTERN).try_cast("double")
 
 
 def to_whole_number(col: Column | str) -> Column:
     """Parse a whole number ('2019', '2019.0', ' 7 '); fractions and other text become null."""
-    value = to_number(col)
-    return F.when(value == F.floor(value), value.try_cast("long"))
+    text = _c(col).cast("string")
+    digits = F.nullif(F.regexp_extract(text, rf"(?U)^\s*({WHOLE_NUMBER_PATTERN})(\.0*)?\s*$", 1), F.lit(""))
+    return digits.try_cast("long")
 
 
 def to_int(col: Column | str) -> Column:
@@ -65,14 +75,15 @@ def to_int(col: Column | str) -> Column:
 # Instant forms accepted by :func:`parse_instant`: (regular expression, datetime pattern).
 # Offsets are converted to UTC; forms without a zone are taken as UTC.
 _INSTANT_FORMS = [
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-M-d'T'HH:mm:ss"),
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$",
-     "yyyy-M-d'T'HH:mm:ssXXX"),
-    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
-    (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
+    (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "yyyy-M-d"),
+    (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", "yyyy-M-d'T'HH:mm:ss"),
+    (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})", "yyyy-M-d'T'HH:mm:ssXXX"),
+    (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "M/d/yyyy"),
+    (r"[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}", "yyyy/M/d"),
 ]
-_RFC822 = r"^[A-Za-z]{3}, [0-9]{1,2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [A-Za-z]+$"
+# RFC 822 with weekday and zone name; the weekday is dropped before parsing.
+_RFC822 = (r"(?U)^\s*[A-Za-z]{3}, ([0-9]{1,2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [A-Za-z]+)\s*$",
+           "d MMM yyyy HH:mm:ss z")
 
 
 def parse_instant(col: Column | str) -> Column:
@@ -83,30 +94,29 @@ def parse_instant(col: Column | str) -> Column:
     Impossible dates, bare times and other text give null.  The session time zone must
     be UTC (see :func:`countrypanel.session.configure`).
     """
-    text = utrim(_c(col).cast("string"))
-    result = F.lit(None).cast("timestamp")
-    for pattern, fmt in reversed(_INSTANT_FORMS):
-        result = F.when(text.rlike(pattern), F.try_to_timestamp(text, F.lit(fmt))).otherwise(result)
-    rfc = F.regexp_replace(text, "^[A-Za-z]{3}, ", "")
-    return F.when(text.rlike(_RFC822), F.try_to_timestamp(rfc, F.lit("d MMM yyyy HH:mm:ss z"))).otherwise(result)
+    text = _c(col).cast("string")
+    tries = [F.try_to_timestamp(_whole_match(text, pattern), F.lit(fmt)) for pattern, fmt in _INSTANT_FORMS]
+    rfc = F.nullif(F.regexp_extract(text, _RFC822[0], 1), F.lit(""))
+    tries.append(F.try_to_timestamp(rfc, F.lit(_RFC822[1])))
+    return F.coalesce(*tries)
 
 
-# Leading date of a date-like month text, read in its own calendar (no zone shift).
+# Leading date of a date-like text, read in its own calendar (no zone shift).
 _LOCAL_DATE_FORMS = [
-    (r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([T ].*)?$", "yyyy-M-d"),
-    (r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})([T ].*)?$", "M/d/yyyy"),
-    (r"^([0-9]{4}/[0-9]{1,2}/[0-9]{1,2})([T ].*)?$", "yyyy/M/d"),
+    (r"(?U)^\s*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([T ].*)?$", "yyyy-M-d"),
+    (r"(?U)^\s*([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})([T ].*)?$", "M/d/yyyy"),
+    (r"(?U)^\s*([0-9]{4}/[0-9]{1,2}/[0-9]{1,2})([T ].*)?$", "yyyy/M/d"),
 ]
 
 
 def local_date(col: Column | str) -> Column:
     """Calendar date written at the start of a text, ignoring any time or offset after it."""
-    text = utrim(_c(col).cast("string"))
-    result = F.lit(None).cast("date")
-    for pattern, fmt in reversed(_LOCAL_DATE_FORMS):
-        head = F.regexp_extract(text, pattern, 1)
-        result = F.when(text.rlike(pattern), F.try_to_date(head, fmt)).otherwise(result)
-    return result
+    text = _c(col).cast("string")
+    return F.coalesce(*[F.try_to_date(F.regexp_extract(text, pattern, 1), fmt) for pattern, fmt in _LOCAL_DATE_FORMS])
+
+
+def _month_map(values) -> Column:
+    return F.create_map(*[x for i, v in enumerate(values, 1) for x in (F.lit(v), F.lit(i))])
 
 
 def month_number(col: Column | str) -> Column:
@@ -118,28 +128,23 @@ def month_number(col: Column | str) -> Column:
     and in any case ('Sept' is 9, and 'junk' is 6).
     """
     raw = _c(col).cast("string")
-    number = to_whole_number(raw)
-    numeric = F.when(number.between(1, 12), number.cast("int"))
-    dated = F.when(raw.rlike("[-/]"), F.month(local_date(raw)))
+    numeric = F.regexp_extract(raw, r"(?U)^\s*[+]?0*([1-9]|1[0-2])(\.0*)?\s*$", 1)
+    dated = F.month(local_date(raw))
     key = F.substring(F.lower(utrim(raw)), 1, 3)
-    lookup = F.create_map(*[x for i, abbr in enumerate(MONTH_ABBREVIATIONS, 1) for x in (F.lit(abbr), F.lit(i))])
-    named = F.try_element_at(lookup, key)
-    return F.coalesce(numeric, dated, named).cast("int")
+    named = F.try_element_at(_month_map(MONTH_ABBREVIATIONS), key)
+    return F.coalesce(F.nullif(numeric, F.lit("")).cast("int"), dated, named).cast("int")
 
 
 def month_name(month: Column | str) -> Column:
     """Full English month name of a month number, null outside 1-12."""
-    names = F.array(*[F.lit(n) for n in MONTH_NAMES])
-    m = _c(month)
-    return F.when(m.between(1, 12), F.try_element_at(names, m.cast("int")))
+    names = F.create_map(*[x for i, n in enumerate(MONTH_NAMES, 1) for x in (F.lit(i), F.lit(n))])
+    return F.try_element_at(names, _c(month).cast("int"))
 
 
 def month_start(year: Column | str, month: Column | str) -> Column:
     """First day of the month when year and month are valid whole numbers, else null."""
-    y = to_whole_number(year)
-    m = to_whole_number(month)
-    valid = y.between(1, 9999) & m.between(1, 12)
-    return F.when(valid, F.make_date(y.cast("int"), m.cast("int"), F.lit(1)))
+    text = F.concat_ws("-", to_whole_number(year).cast("string"), to_whole_number(month).cast("string"), F.lit("1"))
+    return F.try_to_date(_whole_match(text, r"[0-9]{4}-[0-9]{1,2}-1"), "yyyy-M-d")
 
 
 def month_index(year: Column | str, month: Column | str) -> Column:

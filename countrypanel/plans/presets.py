@@ -195,3 +195,48 @@ def conflict_rollups(conflict_silver_rows: DataFrame) -> DataFrame:
         for m in measures:
             aggs.append(F.when(present, sum_or_zero(F.when(mine, F.col(m)))).alias(f"{prefix}_{m}"))
     return accepted.groupBy(*KEY).agg(*aggs)
+
+
+def civilian_targeting_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly country totals of events and fatalities from the civilian targeting workbook."""
+    return cleaned(spark, data_dir, CIVILIAN_TARGETING)
+
+
+def demonstration_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly country totals of events from the demonstration workbook."""
+    return cleaned(spark, data_dir, DEMONSTRATION)
+
+
+def political_violence_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly country totals of events and fatalities from the political violence workbook."""
+    return cleaned(spark, data_dir, POLITICAL_VIOLENCE)
+
+
+def covid_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily COVID reports rolled up to country-months."""
+    return cleaned(spark, data_dir, COVID)
+
+
+def alert_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-month alert counts with highest and mean severity."""
+    return cleaned(spark, data_dir, ALERTS)
+
+
+def forecast_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly conflict forecasts at country-month grain with prefixed forecast fields."""
+    return cleaned(spark, data_dir, FORECASTS)
+
+
+def risk_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual risk indicator scores as a label map per country-year, carried to months."""
+    return cleaned(spark, data_dir, RISK_INDICATORS)
+
+
+def health_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual health statistics as a label map per country-year, carried to months."""
+    return cleaned(spark, data_dir, HEALTH)
+
+
+def risk_trend_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric columns of the wide annual risk index, prefixed and carried to months."""
+    return cleaned(spark, data_dir, RISK_TREND)

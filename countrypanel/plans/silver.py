@@ -150,3 +150,18 @@ def silver_name(dataset: str) -> str:
 
 def silver_datasets() -> list[str]:
     return [s.dataset for s in SILVER_SOURCES]
+
+
+def conflict_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized rows of all three event workbooks (one table, partitionable by source_dataset)."""
+    return conflict_silver_of(spark, data_dir)
+
+
+def covid_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized daily COVID reports."""
+    return silver(spark, data_dir, t.COVID)
+
+
+def alert_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized hazard alert items."""
+    return silver(spark, data_dir, t.ALERTS)

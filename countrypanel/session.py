@@ -25,9 +25,12 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str | None = None, app_name: str = "countrypanel", partitions: int | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "countrypanel", partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the panel's settings; for command-line and local use."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     if partitions:

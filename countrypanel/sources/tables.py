@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import configure
+
 # Raw inputs of the panel, by table name.
 CONFLICT = "conflict_monthly"
 COVID = "covid_daily"
@@ -20,5 +22,10 @@ LANDED_FILES = "landed_files"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazily scan one input table; filters and projections are pushed into the Parquet scan."""
+    """Lazily scan one input table; filters and projections are pushed into the Parquet scan.
+
+    The session is set to UTC first: every job reads its inputs here, and instants are
+    parsed and bucketed into months in UTC.
+    """
+    configure(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
