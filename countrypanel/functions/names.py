@@ -13,8 +13,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .parsing import lit_sql, name_sql
+
 _NON_ALNUM = "[^0-9A-Za-z]+"
-_EDGE_UNDERSCORES = "^_+|_+$"
 _NON_ALNUM_RE = re.compile(_NON_ALNUM)
 
 
@@ -39,12 +40,19 @@ def source_prefix_name(stem: str) -> str:
     return snake_name(stem) or "source"
 
 
-def snake(col: Column | str) -> Column:
-    """Column form of :func:`snake_name` (no trimming of the raw text is needed: runs collapse)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.regexp_replace(F.regexp_replace(c, _NON_ALNUM, "_"), _EDGE_UNDERSCORES, ""))
+def snake_sql(x: str) -> str:
+    return f"lower(regexp_replace(regexp_replace({x}, {lit_sql(_NON_ALNUM)}, '_'), {lit_sql('^_+|_+$')}, ''))"
+
+
+def feature_label_sql(x: str) -> str:
+    return f"coalesce(nullif({snake_sql(x)}, ''), 'missing')"
+
+
+def snake(col: str) -> Column:
+    """Column form of :func:`snake_name` (runs of other characters, spaces included, collapse)."""
+    return F.expr(snake_sql(name_sql(col)))
 
 
-def feature_label(col: Column | str) -> Column:
+def feature_label(col: str) -> Column:
     """Column form of :func:`feature_label_name`: null or empty becomes ``missing``."""
-    return F.coalesce(F.nullif(snake(col), F.lit("")), F.lit("missing"))
+    return F.expr(feature_label_sql(name_sql(col)))

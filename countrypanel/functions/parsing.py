@@ -2,8 +2,14 @@
 
 Raw public data spells the same value many ways.  These expressions turn text into
 numbers, UTC instants and month numbers without failing a whole job on one bad
-value: anything that does not match a known form becomes null.  All of them stay
-inside whole-stage code generation (regular expressions and built-in casts only).
+value: anything that does not match a known form becomes null.  All of them are
+built-in Spark SQL (regular expressions, ``try_`` casts and parsers), so they stay
+inside whole-stage code generation.
+
+Each expression is written once as SQL text over its input (``*_sql`` functions) and
+turned into a column with a single ``F.expr`` call: building plans stays fast, and each
+parser references its input once, so nested parsers stay small after Catalyst inlines
+them into one projection.  Column arguments are column names.
 """
 
 from __future__ import annotations
@@ -25,68 +31,126 @@ MONTH_ABBREVIATIONS = [name[:3].lower() for name in MONTH_NAMES]
 # optional exponent, surrounding white space.  Thousands separators do not.
 NUMBER_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
-# A whole number: digits, optionally followed by a point and zeros ('2019', '2019.0').
-WHOLE_NUMBER_PATTERN = r"[+-]?[0-9]+"
+# Instant forms accepted by :func:`parse_instant`: (regular expression, datetime pattern).
+# Offsets are converted to UTC; forms without a zone are taken as UTC.
+INSTANT_FORMS = [
+    (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "yyyy-M-d"),
+    (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", "yyyy-M-d'T'HH:mm:ss"),
+    (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})", "yyyy-M-d'T'HH:mm:ssXXX"),
+    (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "M/d/yyyy"),
+    (r"[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}", "yyyy/M/d"),
+]
+# RFC 822 with weekday and zone name; the weekday is dropped before parsing.
+RFC822_FORM = (r"(?U)^\s*[A-Za-z]{3}, ([0-9]{1,2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [A-Za-z]+)\s*$",
+               "d MMM yyyy HH:mm:ss z")
 
-_UNICODE_EDGE_SPACE = r"(?U)^\s+|\s+$"
-_UNICODE_BLANK = r"(?U)^\s*$"
+# Leading date of a date-like text, read in its own calendar (no zone shift).
+LOCAL_DATE_FORMS = [
+    (r"(?U)^\s*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([T ].*)?$", "yyyy-M-d"),
+    (r"(?U)^\s*([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})([T ].*)?$", "M/d/yyyy"),
+    (r"(?U)^\s*([0-9]{4}/[0-9]{1,2}/[0-9]{1,2})([T ].*)?$", "yyyy/M/d"),
+]
 
 
-def _c(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+def name_sql(name: str) -> str:
+    """A column name as a SQL identifier."""
+    if not isinstance(name, str):
+        raise TypeError("pass a column name")
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _whole_match(text: Column, pattern: str) -> Column:
-    """``text`` without surrounding white space when all of it matches ``pattern``, else null.
+def lit_sql(text: str) -> str:
+    """A SQL string literal (raw, so regular expressions keep their backslashes)."""
+    if "'" in text:
+        return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
+    return "r'" + text + "'"
+
+
+def _text(x: str) -> str:
+    return f"cast({x} as string)"
+
+
+def _whole_match_sql(text: str, pattern: str) -> str:
+    return f"nullif(regexp_extract({text}, {lit_sql(rf'(?U)^\s*({pattern})\s*$')}, 1), '')"
+
+
+def utrim_sql(x: str) -> str:
+    return f"regexp_replace({x}, {lit_sql(r'(?U)^\s+|\s+$')}, '')"
+
+
+def is_blank_sql(x: str) -> str:
+    return f"coalesce(NOT rlike({_text(x)}, {lit_sql(r'(?U)\S')}), true)"
+
+
+def to_number_sql(x: str) -> str:
+    return f"try_cast({_whole_match_sql(_text(x), NUMBER_PATTERN)} as double)"
+
+
+def to_whole_number_sql(x: str) -> str:
+    pattern = lit_sql(r"(?U)^\s*([+-]?[0-9]+)(\.0*)?\s*$")
+    return f"try_cast(nullif(regexp_extract({_text(x)}, {pattern}, 1), '') as bigint)"
+
+
+def parse_instant_sql(x: str) -> str:
+    text = _text(x)
+    tries = [f"try_to_timestamp({_whole_match_sql(text, p)}, {lit_sql(fmt)})" for p, fmt in INSTANT_FORMS]
+    rfc = f"nullif(regexp_extract({text}, {lit_sql(RFC822_FORM[0])}, 1), '')"
+    tries.append(f"try_to_timestamp({rfc}, {lit_sql(RFC822_FORM[1])})")
+    return f"coalesce({', '.join(tries)})"
 
-    Each parser references its input exactly once, so nested parsers stay small after
-    Catalyst inlines them into one projection.
-    """
-    return F.nullif(F.regexp_extract(text, rf"(?U)^\s*({pattern})\s*$", 1), F.lit(""))
 
+def local_date_sql(x: str) -> str:
+    text = _text(x)
+    tries = [f"try_to_date(regexp_extract({text}, {lit_sql(p)}, 1), {lit_sql(fmt)})" for p, fmt in LOCAL_DATE_FORMS]
+    return f"coalesce({', '.join(tries)})"
 
-def utrim(col: Column | str) -> Column:
+
+def month_number_sql(x: str) -> str:
+    text = _text(x)
+    numeric = f"try_cast(nullif(regexp_extract({text}, {lit_sql(r'(?U)^\s*[+]?0*([1-9]|1[0-2])(\.0*)?\s*$')}, 1), '') as int)"
+    lookup = "map(" + ", ".join(f"'{a}', {i}" for i, a in enumerate(MONTH_ABBREVIATIONS, 1)) + ")"
+    named = f"try_element_at({lookup}, substr(lower({utrim_sql(text)}), 1, 3))"
+    return f"cast(coalesce({numeric}, month({local_date_sql(x)}), {named}) as int)"
+
+
+def month_name_sql(m: str) -> str:
+    names = "map(" + ", ".join(f"{i}, '{n}'" for i, n in enumerate(MONTH_NAMES, 1)) + ")"
+    return f"try_element_at({names}, cast({m} as int))"
+
+
+def month_start_sql(y: str, m: str) -> str:
+    text = f"concat_ws('-', cast({to_whole_number_sql(y)} as string), cast({to_whole_number_sql(m)} as string), '1')"
+    return f"try_to_date({_whole_match_sql(text, '[0-9]{4}-[0-9]{1,2}-1')}, 'yyyy-M-d')"
+
+
+# ---------------------------------------------------------------- column forms
+
+def utrim(col: str) -> Column:
     """Strip white space at both ends, Unicode spaces and tabs included (``trim`` only strips blanks)."""
-    return F.regexp_replace(_c(col), _UNICODE_EDGE_SPACE, "")
+    return F.expr(utrim_sql(name_sql(col)))
 
 
-def is_blank(col: Column | str) -> Column:
-    """True when the value is null or only white space; never null itself."""
-    return F.coalesce(~_c(col).cast("string").rlike(r"(?U)\S"), F.lit(True))
+def is_blank(col: str) -> Column:
+    """True when the value is null or only white space (any Unicode space, tab included); never null."""
+    return F.expr(is_blank_sql(name_sql(col)))
 
 
-def to_number(col: Column | str) -> Column:
+def to_number(col: str) -> Column:
     """Lenient numeric parse to double; text that is not a plain number becomes null."""
-    return _whole_match(_c(col).cast("string"), NUMBER_PATTERN).try_cast("double")
+    return F.expr(to_number_sql(name_sql(col)))
 
 
-def to_whole_number(col: Column | str) -> Column:
+def to_whole_number(col: str) -> Column:
     """Parse a whole number ('2019', '2019.0', ' 7 '); fractions and other text become null."""
-    text = _c(col).cast("string")
-    digits = F.nullif(F.regexp_extract(text, rf"(?U)^\s*({WHOLE_NUMBER_PATTERN})(\.0*)?\s*$", 1), F.lit(""))
-    return digits.try_cast("long")
+    return F.expr(to_whole_number_sql(name_sql(col)))
 
 
-def to_int(col: Column | str) -> Column:
+def to_int(col: str) -> Column:
     """Whole number as int, null when out of int range."""
-    return to_whole_number(col).try_cast("int")
-
-
-# Instant forms accepted by :func:`parse_instant`: (regular expression, datetime pattern).
-# Offsets are converted to UTC; forms without a zone are taken as UTC.
-_INSTANT_FORMS = [
-    (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "yyyy-M-d"),
-    (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", "yyyy-M-d'T'HH:mm:ss"),
-    (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})", "yyyy-M-d'T'HH:mm:ssXXX"),
-    (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "M/d/yyyy"),
-    (r"[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}", "yyyy/M/d"),
-]
-# RFC 822 with weekday and zone name; the weekday is dropped before parsing.
-_RFC822 = (r"(?U)^\s*[A-Za-z]{3}, ([0-9]{1,2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [A-Za-z]+)\s*$",
-           "d MMM yyyy HH:mm:ss z")
+    return F.expr(f"try_cast({to_whole_number_sql(name_sql(col))} as int)")
 
 
-def parse_instant(col: Column | str) -> Column:
+def parse_instant(col: str) -> Column:
     """Read text as a UTC instant from a fixed list of forms, independent of row order.
 
     Accepted: ``yyyy-MM-dd``; ISO date-time with or without an offset; ``M/d/yyyy``;
@@ -94,32 +158,15 @@ def parse_instant(col: Column | str) -> Column:
     Impossible dates, bare times and other text give null.  The session time zone must
     be UTC (see :func:`countrypanel.session.configure`).
     """
-    text = _c(col).cast("string")
-    tries = [F.try_to_timestamp(_whole_match(text, pattern), F.lit(fmt)) for pattern, fmt in _INSTANT_FORMS]
-    rfc = F.nullif(F.regexp_extract(text, _RFC822[0], 1), F.lit(""))
-    tries.append(F.try_to_timestamp(rfc, F.lit(_RFC822[1])))
-    return F.coalesce(*tries)
-
-
-# Leading date of a date-like text, read in its own calendar (no zone shift).
-_LOCAL_DATE_FORMS = [
-    (r"(?U)^\s*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([T ].*)?$", "yyyy-M-d"),
-    (r"(?U)^\s*([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})([T ].*)?$", "M/d/yyyy"),
-    (r"(?U)^\s*([0-9]{4}/[0-9]{1,2}/[0-9]{1,2})([T ].*)?$", "yyyy/M/d"),
-]
+    return F.expr(parse_instant_sql(name_sql(col)))
 
 
-def local_date(col: Column | str) -> Column:
+def local_date(col: str) -> Column:
     """Calendar date written at the start of a text, ignoring any time or offset after it."""
-    text = _c(col).cast("string")
-    return F.coalesce(*[F.try_to_date(F.regexp_extract(text, pattern, 1), fmt) for pattern, fmt in _LOCAL_DATE_FORMS])
-
-
-def _month_map(values) -> Column:
-    return F.create_map(*[x for i, v in enumerate(values, 1) for x in (F.lit(v), F.lit(i))])
+    return F.expr(local_date_sql(name_sql(col)))
 
 
-def month_number(col: Column | str) -> Column:
+def month_number(col: str) -> Column:
     """Month 1-12 from a messy month value; null when no rule applies.
 
     First match of: a whole number from 1 to 12 ('3', '3.0', ' 3 '); for text with '-'
@@ -127,26 +174,19 @@ def month_number(col: Column | str) -> Column:
     month name or any text whose first three letters are a month abbreviation, trimmed
     and in any case ('Sept' is 9, and 'junk' is 6).
     """
-    raw = _c(col).cast("string")
-    numeric = F.regexp_extract(raw, r"(?U)^\s*[+]?0*([1-9]|1[0-2])(\.0*)?\s*$", 1)
-    dated = F.month(local_date(raw))
-    key = F.substring(F.lower(utrim(raw)), 1, 3)
-    named = F.try_element_at(_month_map(MONTH_ABBREVIATIONS), key)
-    return F.coalesce(F.nullif(numeric, F.lit("")).cast("int"), dated, named).cast("int")
+    return F.expr(month_number_sql(name_sql(col)))
 
 
-def month_name(month: Column | str) -> Column:
+def month_name(col: str) -> Column:
     """Full English month name of a month number, null outside 1-12."""
-    names = F.create_map(*[x for i, n in enumerate(MONTH_NAMES, 1) for x in (F.lit(i), F.lit(n))])
-    return F.try_element_at(names, _c(month).cast("int"))
+    return F.expr(month_name_sql(name_sql(col)))
 
 
-def month_start(year: Column | str, month: Column | str) -> Column:
+def month_start(year: str, month: str) -> Column:
     """First day of the month when year and month are valid whole numbers, else null."""
-    text = F.concat_ws("-", to_whole_number(year).cast("string"), to_whole_number(month).cast("string"), F.lit("1"))
-    return F.try_to_date(_whole_match(text, r"[0-9]{4}-[0-9]{1,2}-1"), "yyyy-M-d")
+    return F.expr(month_start_sql(name_sql(year), name_sql(month)))
 
 
-def month_index(year: Column | str, month: Column | str) -> Column:
+def month_index(year: str, month: str) -> Column:
     """Months since year 0: ``year * 12 + month - 1``; consecutive months differ by one."""
-    return (_c(year) * 12 + _c(month) - 1).cast("int")
+    return F.expr(f"cast({name_sql(year)} * 12 + {name_sql(month)} - 1 as int)")

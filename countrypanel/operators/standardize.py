@@ -115,22 +115,22 @@ def standardize(df: DataFrame, instant_column: str | None = None) -> DataFrame:
     return canonical_order(out)
 
 
-def hrp_status(sheet: Column | str) -> Column:
+def hrp_status(sheet: str) -> Column:
     """``non_hrp`` for the Non_HRP sheet, ``hrp`` for sheets starting HRP_, else null."""
     sheet_id = snake(sheet)
     return F.when(sheet_id == "non_hrp", F.lit("non_hrp")).when(sheet_id.startswith("hrp_"), F.lit("hrp"))
 
 
-def is_data_sheet(sheet: Column | str) -> Column:
+def is_data_sheet(sheet: str) -> Column:
     """False for licence and terms sheets, which stay raw only."""
     return ~snake(sheet).isin(RAW_ONLY_SHEETS)
 
 
 def add_provenance(df: DataFrame, source_dataset: Column, source_file: Column,
-                   sheet: Column | None = None) -> DataFrame:
-    """Prepend source_dataset and source_file, and for workbook rows the sheet and HRP status."""
+                   sheet: str | None = None) -> DataFrame:
+    """Prepend source_dataset and source_file, and for workbook rows the sheet (a column name) and HRP status."""
     lead = [source_dataset.alias("source_dataset"), source_file.alias("source_file")]
     if sheet is not None:
-        lead += [sheet.alias("source_sheet_name"), hrp_status(sheet).alias("hrp_status")]
+        lead += [F.col(sheet).alias("source_sheet_name"), hrp_status(sheet).alias("hrp_status")]
     rest = [F.col(c) for c in df.columns if c not in ("source_dataset", "source_file", "source_sheet_name", "hrp_status")]
     return df.select(*lead, *rest)

@@ -126,30 +126,29 @@ def default_correlation_columns(table: DataFrame) -> list[str]:
 
 
 def pairwise_correlations(table: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson correlation of every unordered pair on rows where both are present, in one pass.
+    """Pearson correlation of every unordered pair on rows where both are present.
 
-    All pair statistics are accumulated by a single aggregation (one row of partial
-    state per task), then unpivoted; zero variance or fewer than two rows give null.
+    Each row is expanded to its (pair, x, y) values and one grouped aggregation per pair
+    accumulates the co-moments (``regr_sxx``, ``regr_syy``, ``regr_sxy``); partial
+    aggregation leaves one row per pair and task before the shuffle.  Zero variance or
+    fewer than two rows give null.
     """
+    from ..functions.parsing import name_sql
+
     cols = sorted(columns)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        aggs += [F.count_if(both).alias(f"n{i}"), F.regr_sxy(y, x).alias(f"xy{i}"),
-                 F.regr_sxx(y, x).alias(f"xx{i}"), F.regr_syy(y, x).alias(f"yy{i}")]
     if not pairs:
         return table.sparkSession.createDataFrame([], "column_a string, column_b string, n_rows bigint, correlation double")
-    stats = table.agg(*aggs)
-    entries = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"n{i}").alias("n_rows"),
-                 F.col(f"xy{i}").alias("sxy"), F.col(f"xx{i}").alias("sxx"), F.col(f"yy{i}").alias("syy"))
-        for i, (a, b) in enumerate(pairs)]))
-    long = stats.select(entries.alias("e")).select("e.*")
-    corr = F.when(F.col("n_rows") >= 2,
-                  F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
-    return long.select("column_a", "column_b", F.col("n_rows").cast("long"), corr.alias("correlation"))
+    entries = ", ".join(
+        f"named_struct('a', '{a}', 'b', '{b}', 'x', cast({name_sql(a)} as double), 'y', cast({name_sql(b)} as double))"
+        for a, b in pairs)
+    values = table.select(F.explode(F.expr(f"array({entries})")).alias("p")).select("p.*")
+    stats = values.groupBy("a", "b").agg(
+        F.count_if(F.col("x").isNotNull() & F.col("y").isNotNull()).alias("n_rows"),
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    corr = F.when(F.col("n_rows") >= 2, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    return stats.select(F.col("a").alias("column_a"), F.col("b").alias("column_b"),
+                        F.col("n_rows").cast("long"), corr.alias("correlation"))
 
 
 def numeric_correlations(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:

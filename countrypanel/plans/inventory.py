@@ -78,10 +78,9 @@ def profile(df: DataFrame, dataset: str) -> DataFrame:
         aggs.append(F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_m{i}"))
         aggs.append(F.array_sort(F.collect_set(value_class(f))).alias(f"_c{i}"))
     if year:
-        aggs += [F.min(to_number(F.col(f"`{year}`"))).alias("_ymin"), F.max(to_number(F.col(f"`{year}`"))).alias("_ymax")]
+        aggs += [F.min(to_number(year)).alias("_ymin"), F.max(to_number(year)).alias("_ymax")]
     if date:
-        aggs += [F.min(parse_instant(F.col(f"`{date}`"))).alias("_dmin"),
-                 F.max(parse_instant(F.col(f"`{date}`"))).alias("_dmax")]
+        aggs += [F.min(parse_instant(date)).alias("_dmin"), F.max(parse_instant(date)).alias("_dmax")]
     full_key = country and year and month
     if full_key:
         aggs.append(duplicate_rows_expr([f"`{country}`", f"`{year}`", f"`{month}`"]).alias("_dup"))

@@ -18,6 +18,7 @@ from ..functions.names import feature_label
 from ..functions.parsing import to_int, to_number
 from ..operators.keys import KEY, present_key, split_rejects
 from ..operators.reshape import annual_to_monthly, event_rollup, label_value_map, nan_to_null, numeric_columns, sum_or_zero
+from ..session import reuse_plan
 from ..sources import tables as t
 from . import silver as s
 
@@ -128,7 +129,7 @@ class CleanPreset:
         return s.silver(spark, data_dir, self.dataset)
 
     def run(self, spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-        return self.clean(self.silver(spark, data_dir))
+        return reuse_plan(spark, ("clean", data_dir, self.prefix), lambda: self.clean(self.silver(spark, data_dir)))
 
 
 CIVILIAN_TARGETING = "civilian_targeting"

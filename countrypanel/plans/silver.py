@@ -12,8 +12,9 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.names import snake
+from ..functions.names import snake_sql
 from ..operators.standardize import add_provenance, is_data_sheet, standardize
+from ..session import reuse_plan
 from ..sources import tables as t
 
 # The three event workbooks, by file name, in name order.
@@ -43,17 +44,17 @@ def conflict_silver(raw: DataFrame) -> DataFrame:
     and count columns are copied unchanged; ``month`` is parsed from its many spellings.
     """
     body = standardize(raw.filter(is_data_sheet("sheet")))
-    dataset = snake(F.regexp_replace(F.col("workbook"), r"\.xlsx$", ""))
-    out = add_provenance(body, dataset, F.col("workbook"), F.col("sheet"))
+    dataset = F.expr(snake_sql(r"regexp_replace(`workbook`, r'\.xlsx$', '')"))
+    out = add_provenance(body, dataset, F.col("workbook"), "sheet")
     return out.select(*CONFLICT_SILVER_COLUMNS)
 
 
 def conflict_silver_of(spark: SparkSession, data_dir: str, workbook: str | None = None) -> DataFrame:
     """Silver rows of one workbook (filter pushed into the scan) or of all three."""
-    raw = t.read_table(spark, data_dir, t.CONFLICT)
     if workbook is not None:
-        raw = raw.filter(F.col("workbook") == workbook)
-    return conflict_silver(raw)
+        return silver(spark, data_dir, workbook_dataset(workbook))
+    return reuse_plan(spark, ("silver", data_dir, "conflict"),
+                      lambda: conflict_silver(t.read_table(spark, data_dir, t.CONFLICT)))
 
 
 COVID_SILVER_COLUMNS = [
@@ -92,7 +93,7 @@ def flat_silver(raw: DataFrame, dataset: str) -> DataFrame:
 def codebook_silver(raw: DataFrame) -> DataFrame:
     """The risk index codebook is a workbook of two sheets; the sheet becomes provenance."""
     body = standardize(raw)
-    out = add_provenance(body, F.lit(t.CODEBOOK), F.lit(f"{t.CODEBOOK}.xlsx"), F.col("sheet"))
+    out = add_provenance(body, F.lit(t.CODEBOOK), F.lit(f"{t.CODEBOOK}.xlsx"), "sheet")
     return out.drop("sheet")
 
 
@@ -140,7 +141,7 @@ METADATA_DATASETS = [t.CODEBOOK, t.REGISTRY]
 
 def silver(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """The Silver rows of one dataset, built lazily from its raw table."""
-    return SILVER_BY_DATASET[dataset].frame(spark, data_dir)
+    return reuse_plan(spark, ("silver", data_dir, dataset), lambda: SILVER_BY_DATASET[dataset].frame(spark, data_dir))
 
 
 def silver_name(dataset: str) -> str:

@@ -106,7 +106,7 @@ def header_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV header's snake-case form, flagged when another field of the file normalizes the same."""
-    headers = header_rows(landed(spark, data_dir)).withColumn("normalized", snake(F.trim("raw_name")))
+    headers = header_rows(landed(spark, data_dir)).withColumn("normalized", snake("raw_name"))
     same = Window.partitionBy("path", "normalized")
     return headers.select("path", "position", "raw_name", "normalized",
                           (F.count(F.lit(1)).over(same) > 1).alias("collides"))

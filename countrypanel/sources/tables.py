@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import configure
+from ..session import configure, reuse_plan
 
 # Raw inputs of the panel, by table name.
 CONFLICT = "conflict_monthly"
@@ -28,4 +28,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     parsed and bucketed into months in UTC.
     """
     configure(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return reuse_plan(spark, ("table", path), lambda: spark.read.parquet(path))
