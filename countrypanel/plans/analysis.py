@@ -257,3 +257,77 @@ def month_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = t.read_table(spark, data_dir, t.CONFLICT)
     counts = raw.groupBy(F.col("month").alias("raw_month")).agg(F.count(F.lit(1)).alias("rows"))
     return counts.select("raw_month", month_number("raw_month").alias("parsed_month"), "rows")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _accepted_conflict_sql(workbook: str | None = None) -> str:
+    from ..functions.duckdb_sql import BLANK, MONTH, fill
+
+    where = f"workbook = '{workbook}' AND " if workbook else ""
+    return (f"SELECT *, {fill(MONTH, 'month')} AS m FROM conflict_monthly "
+            f"WHERE {where}NOT {fill(BLANK, 'iso3')}")
+
+
+CONFLICT_HOTSPOTS_TOPK_SQL = (
+    "SELECT year, month, CAST(rank AS INTEGER) AS rank, iso3, fatalities FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY fatalities DESC, iso3) AS rank FROM ("
+    "SELECT year, m AS month, iso3, CAST(COALESCE(SUM(fatalities), 0) AS BIGINT) AS fatalities "
+    f"FROM ({_accepted_conflict_sql(s.POLITICAL_VIOLENCE_WORKBOOK)}) "
+    "WHERE year IS NOT NULL AND m IS NOT NULL GROUP BY year, m, iso3)) WHERE rank <= 5")
+
+COUNTRY_YEAR_SUMMARY_SQL = (
+    "SELECT iso3, year, "
+    f"CAST(COALESCE(SUM(events) FILTER (WHERE workbook = '{s.CIVILIAN_TARGETING_WORKBOOK}'), 0) AS BIGINT) AS civilian_targeting_events, "
+    f"CAST(COALESCE(SUM(events) FILTER (WHERE workbook = '{s.DEMONSTRATION_WORKBOOK}'), 0) AS BIGINT) AS demonstration_events, "
+    f"CAST(COALESCE(SUM(events) FILTER (WHERE workbook = '{s.POLITICAL_VIOLENCE_WORKBOOK}'), 0) AS BIGINT) AS political_violence_events, "
+    f"CAST(COALESCE(SUM(fatalities) FILTER (WHERE workbook <> '{s.DEMONSTRATION_WORKBOOK}'), 0) AS BIGINT) AS fatalities, "
+    "COUNT(DISTINCT m) AS months_active "
+    f"FROM ({_accepted_conflict_sql()}) WHERE year IS NOT NULL GROUP BY iso3, year")
+
+ADMIN_ROLLUP_SETS_SQL = (
+    "SELECT CASE GROUPING(iso3, admin1_pcode) WHEN 0 THEN 'admin1' WHEN 1 THEN 'country' ELSE 'total' END AS level, "
+    "iso3, admin1_pcode, CAST(COALESCE(SUM(events), 0) AS BIGINT) AS events, "
+    "CAST(COALESCE(SUM(fatalities), 0) AS BIGINT) AS fatalities "
+    f"FROM ({_accepted_conflict_sql(s.POLITICAL_VIOLENCE_WORKBOOK)}) GROUP BY ROLLUP (iso3, admin1_pcode)")
+
+
+def _month_audit_sql() -> str:
+    from ..functions.duckdb_sql import MONTH, fill
+
+    return (f"SELECT month AS raw_month, {fill(MONTH, 'month')} AS parsed_month, COUNT(*) AS rows "
+            "FROM conflict_monthly GROUP BY month")
+
+
+MONTH_PARSE_AUDIT_SQL = _month_audit_sql()
+
+CONFLICT_SHEET_COUNTS_SQL = (
+    "SELECT iso3, country, year, m AS month, "
+    "lower(regexp_replace(regexp_replace(workbook, '\\.xlsx$', ''), '[^0-9A-Za-z]+', '_', 'g')) AS source_dataset, "
+    f"sheet AS source_sheet_name, COUNT(*) AS rows FROM ({_accepted_conflict_sql()}) GROUP BY ALL")
+
+
+def _alert_latency_sql() -> str:
+    from ..functions.duckdb_sql import INSTANT, fill
+
+    lag = "(epoch_us(published_at) - epoch_us(t))"
+    return (f"SELECT event_type, COUNT(*) AS items, COUNT(*) FILTER (WHERE {lag} > 30 * 86400000000) AS late_items, "
+            f"MAX({lag} / 86400000000.0) AS max_lag_days FROM ("
+            f"SELECT *, {fill(INSTANT, 'from_date')} AS t FROM hazard_alerts) WHERE t IS NOT NULL GROUP BY event_type")
+
+
+ALERT_LATENCY_SUMMARY_SQL = _alert_latency_sql()
+
+
+def _label_collisions_sql() -> str:
+    label = ("COALESCE(NULLIF(lower(regexp_replace(regexp_replace(raw, '[^0-9A-Za-z]+', '_', 'g'), "
+             "'^_+|_+$', '', 'g')), ''), 'missing')")
+    return ("SELECT source, normalized, list_sort(list(DISTINCT raw) FILTER (WHERE raw IS NOT NULL)) AS raw_values, "
+            "COUNT(*) AS rows FROM ("
+            f"SELECT source, raw, {label} AS normalized FROM ("
+            "SELECT 'inform_risk' AS source, indicatorid AS raw FROM risk_indicators UNION ALL "
+            "SELECT 'whs2026', indicatorcode FROM health_stats)) GROUP BY source, normalized "
+            "HAVING COUNT(DISTINCT raw) + MAX(CASE WHEN raw IS NULL THEN 1 ELSE 0 END) > 1")
+
+
+LABEL_COLLISIONS_SQL = _label_collisions_sql()

@@ -162,3 +162,33 @@ def top_correlations(spark: SparkSession, data_dir: str, n: int = 25) -> DataFra
     top = numeric_correlations(spark, data_dir).orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "column_a", "column_b", "n_rows", "correlation")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _pv_monthly_sql() -> str:
+    from .presets import POLITICAL_VIOLENCE_MONTHLY_SQL
+
+    return f"SELECT *, CASE WHEN year IS NOT NULL AND month IS NOT NULL THEN year * 12 + month - 1 END AS idx FROM ({POLITICAL_VIOLENCE_MONTHLY_SQL})"
+
+
+def _lag_sql() -> str:
+    cols = []
+    for m in ("events", "fatalities"):
+        for k in LAGS:
+            cols.append(f"CASE WHEN idx IS NOT NULL THEN first({m}) OVER (PARTITION BY iso3, country ORDER BY idx "
+                        f"RANGE BETWEEN {k} PRECEDING AND {k} PRECEDING) END AS {m}_lag_{k}")
+    return f"SELECT iso3, country, year, month, {', '.join(cols)} FROM ({_pv_monthly_sql()})"
+
+
+def _rolling_sql() -> str:
+    w = "OVER (PARTITION BY iso3, country ORDER BY idx RANGE BETWEEN {n} PRECEDING AND CURRENT ROW)"
+    sums = [f"CASE WHEN idx IS NOT NULL THEN CAST(SUM(fatalities) {w.format(n=n - 1)} AS BIGINT) END AS fatalities_sum_{n}"
+            for n in ROLLING]
+    means = [f"CASE WHEN idx IS NOT NULL THEN AVG(fatalities) {w.format(n=n - 1)} END AS fatalities_mean_{n}"
+             for n in ROLLING]
+    return f"SELECT iso3, country, year, month, {', '.join(sums + means)} FROM ({_pv_monthly_sql()})"
+
+
+LAG_FEATURES_SQL = _lag_sql()
+ROLLING_FEATURES_SQL = _rolling_sql()

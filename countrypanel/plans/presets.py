@@ -241,3 +241,104 @@ def health_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_trend_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric columns of the wide annual risk index, prefixed and carried to months."""
     return cleaned(spark, data_dir, RISK_TREND)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement states a cleaning's result over the raw input tables, in DuckDB's
+# dialect; the test suite compares the Spark job with it.
+
+def _label_sql(column: str) -> str:
+    return (f"COALESCE(NULLIF(lower(regexp_replace(regexp_replace({column}, '[^0-9A-Za-z]+', '_', 'g'), "
+            f"'^_+|_+$', '', 'g')), ''), 'missing')")
+
+
+def _event_monthly_sql(workbook: str, measures: list[str]) -> str:
+    from ..functions.duckdb_sql import BLANK, MONTH, fill
+
+    sums = ", ".join(f"CAST(COALESCE(SUM({m}), 0) AS BIGINT) AS {m}" for m in measures)
+    return (f"SELECT iso3, country, year, month, {sums} FROM ("
+            f"SELECT iso3, country, year, {fill(MONTH, 'month')} AS month, events, fatalities "
+            f"FROM conflict_monthly WHERE workbook = '{workbook}' "
+            f"AND lower(regexp_replace(sheet, '[^0-9A-Za-z]+', '_', 'g')) NOT IN ('tou', 'terms', 'licensing')) "
+            f"WHERE NOT {fill(BLANK, 'iso3')} GROUP BY iso3, country, year, month")
+
+
+def _covid_monthly_sql() -> str:
+    from ..functions.duckdb_sql import BLANK, INSTANT, NUMBER, fill
+
+    return ("SELECT iso3, country, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, "
+            f"COALESCE(SUM({fill(NUMBER, 'new_cases')}), 0.0) AS covid_new_cases, "
+            f"COALESCE(SUM({fill(NUMBER, 'new_deaths')}), 0.0) AS covid_new_deaths, "
+            "CAST(MAX(cumulative_cases) AS BIGINT) AS covid_cumulative_cases, "
+            "CAST(MAX(cumulative_deaths) AS BIGINT) AS covid_cumulative_deaths "
+            f"FROM (SELECT *, country_code AS iso3, {fill(INSTANT, 'date_reported')} AS t FROM covid_daily) "
+            f"WHERE NOT {fill(BLANK, 'iso3')} GROUP BY iso3, country, year(t), month(t)")
+
+
+def _alert_monthly_sql() -> str:
+    from ..functions.duckdb_sql import BLANK, INSTANT, fill
+
+    sev = "CASE WHEN isnan(severity_value) THEN NULL ELSE severity_value END"
+    return ("SELECT iso3, country, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, "
+            f"COUNT(id) AS gdacs_event_count, MAX({sev}) AS gdacs_max_severity_value, "
+            f"AVG({sev}) AS gdacs_mean_severity_value "
+            f"FROM (SELECT *, {fill(INSTANT, 'from_date')} AS t FROM hazard_alerts) "
+            f"WHERE NOT {fill(BLANK, 'iso3')} GROUP BY iso3, country, year(t), month(t)")
+
+
+def _forecast_sql() -> str:
+    from ..functions.duckdb_sql import BLANK, MONTH, fill
+
+    return (f"SELECT isoab AS iso3, name AS country, year, {fill(MONTH, 'month')} AS month, country_id, month_id, "
+            "main_mean AS views_main_mean, main_dich AS views_main_dich, main_mean_ln AS views_main_mean_ln "
+            f"FROM conflict_forecasts WHERE NOT {fill(BLANK, 'isoab')}")
+
+
+def _annual_map_sql(source: str, map_name: str) -> str:
+    return (f"SELECT iso3, country, CAST(year AS INTEGER) AS year, CAST(m AS INTEGER) AS month, {map_name}, "
+            f"true AS annual_carried_monthly FROM (SELECT iso3, country, year, "
+            f"map_from_entries(list(struct_pack(k := label, v := v) ORDER BY label)) AS {map_name} "
+            f"FROM ({source}) GROUP BY iso3, country, year), range(1, 13) AS months(m)")
+
+
+def _risk_indicator_sql() -> str:
+    from ..functions.duckdb_sql import BLANK, fill
+
+    labelled = (f"SELECT iso3, countryname AS country, gnayear AS year, 'inform_' || {_label_sql('indicatorid')} AS label, "
+                "AVG(indicatorscore) AS v FROM risk_indicators "
+                f"WHERE NOT {fill(BLANK, 'iso3')} AND countryname IS NOT NULL AND indicatorscore IS NOT NULL "
+                "AND NOT isnan(indicatorscore) GROUP BY ALL")
+    return _annual_map_sql(labelled, "inform_scores")
+
+
+def _health_sql() -> str:
+    from ..functions.duckdb_sql import BLANK, WHOLE, fill
+
+    labelled = (f"SELECT iso3, country, y AS year, 'whs_' || {_label_sql('indicatorcode')} || '_' || "
+                f"{_label_sql('locationcode')} AS label, AVG(numericvalue) AS v FROM ("
+                f"SELECT *, locationcode AS iso3, location AS country, CAST({fill(WHOLE, 'year')} AS INTEGER) AS y "
+                f"FROM health_stats) WHERE NOT {fill(BLANK, 'iso3')} AND y IS NOT NULL AND numericvalue IS NOT NULL "
+                "AND NOT isnan(numericvalue) AND country IS NOT NULL GROUP BY ALL")
+    return _annual_map_sql(labelled, "whs_values")
+
+
+def _risk_trend_sql() -> str:
+    from ..functions.duckdb_sql import BLANK, fill
+
+    cols = ["w_index", "exposure", "vulnerability", "susceptibility", "lack_of_coping", "lack_of_adaptation",
+            "rank_w", "imputed_share"]
+    return ("SELECT iso3_code AS iso3, wri_country AS country, CAST(year AS INTEGER) AS year, "
+            + ", ".join(f"{c} AS wri_{c}" for c in cols)
+            + ", CAST(m AS INTEGER) AS month, true AS annual_carried_monthly "
+            f"FROM risk_trend, range(1, 13) AS months(m) WHERE NOT {fill(BLANK, 'iso3_code')}")
+
+
+CIVILIAN_TARGETING_MONTHLY_SQL = _event_monthly_sql(s.CIVILIAN_TARGETING_WORKBOOK, ["events", "fatalities"])
+DEMONSTRATION_MONTHLY_SQL = _event_monthly_sql(s.DEMONSTRATION_WORKBOOK, ["events"])
+POLITICAL_VIOLENCE_MONTHLY_SQL = _event_monthly_sql(s.POLITICAL_VIOLENCE_WORKBOOK, ["events", "fatalities"])
+COVID_MONTHLY_SQL = _covid_monthly_sql()
+ALERT_MONTHLY_SQL = _alert_monthly_sql()
+FORECAST_PASSTHROUGH_SQL = _forecast_sql()
+RISK_INDICATOR_PANEL_SQL = _risk_indicator_sql()
+HEALTH_INDICATOR_PANEL_SQL = _health_sql()
+RISK_TREND_PANEL_SQL = _risk_trend_sql()
