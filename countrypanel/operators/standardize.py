@@ -37,12 +37,23 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Rename every column to its snake-case form; fail when two headers collide."""
+def normalize_headers(df: DataFrame, on_collision: str = "raise") -> DataFrame:
+    """Rename every column to its snake-case form.
+
+    When two headers collide, ``on_collision='raise'`` fails naming both, and
+    ``'suffix'`` numbers the repeats (``name_2``) so that no column is lost.
+    """
     names = [snake_name(c) for c in df.columns]
     clashes = {n: [c for c in df.columns if snake_name(c) == n] for n, k in Counter(names).items() if k > 1}
-    if clashes:
+    if clashes and on_collision == "raise":
         raise ValueError(f"headers collide after normalization: {clashes}")
+    if clashes:
+        seen: dict[str, int] = {}
+        unique = []
+        for n in names:
+            seen[n] = seen.get(n, 0) + 1
+            unique.append(n if seen[n] == 1 else f"{n}_{seen[n]}")
+        names = unique
     return df.toDF(*names)
 
 
@@ -105,9 +116,9 @@ def canonical_order(df: DataFrame) -> DataFrame:
     return df.select(*first, *[c for c in df.columns if c not in first])
 
 
-def standardize(df: DataFrame, instant_column: str | None = None) -> DataFrame:
+def standardize(df: DataFrame, instant_column: str | None = None, on_collision: str = "raise") -> DataFrame:
     """Headers, aliases, period, month, month start and column order, in that order."""
-    out = normalize_headers(df)
+    out = normalize_headers(df, on_collision)
     out = resolve_aliases(out)
     out = derive_period(out, instant_column)
     out = normalize_month(out)

@@ -218,3 +218,51 @@ _rows_arrow = pa.schema([("path", pa.string()), ("sheet_name", pa.string()), ("r
 _csv_arrow = pa.schema([("path", pa.string()), ("record_no", pa.int64()), ("column_name", pa.string()),
                         ("value", pa.string())])
 _header_arrow = pa.schema([("path", pa.string()), ("position", pa.int32()), ("raw_name", pa.string())])
+
+
+CSV_ROWS_SCHEMA = "path string, sheet_name string, row_no bigint, cells array<string>"
+CSV_STATUS_SCHEMA = "path string, error string"
+
+
+def csv_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(path, content) rows of CSV files -> one row per record (row 1 is the header), null tokens as null."""
+    out = {"path": [], "sheet_name": [], "row_no": [], "cells": []}
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            if not content:
+                continue
+            try:
+                content.decode("utf-8")
+            except UnicodeDecodeError:
+                continue
+            for row_no, record in enumerate(csv_records(content), 1):
+                cells = [f.strip() for f in record] if row_no == 1 else [None if f in NULL_TOKENS else f for f in record]
+                out["path"].append(path), out["sheet_name"].append(None)
+                out["row_no"].append(row_no), out["cells"].append(cells)
+                if len(out["path"]) >= BATCH_ROWS:
+                    yield pa.RecordBatch.from_pydict(out, schema=_rows_arrow)
+                    out = {"path": [], "sheet_name": [], "row_no": [], "cells": []}
+    yield pa.RecordBatch.from_pydict(out, schema=_rows_arrow)
+
+
+def csv_status(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(path, content) rows of CSV files -> why a file cannot be read as a table (null when it can)."""
+    for batch in batches:
+        out = {"path": [], "error": []}
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            error = None
+            if not content:
+                error = "no columns to parse from file"
+            else:
+                try:
+                    text = content.decode("utf-8")
+                    header = next(csv.reader(io.StringIO(text.lstrip("﻿"), newline="")), None)
+                    if not header:
+                        error = "no columns to parse from file"
+                except (UnicodeDecodeError, csv.Error) as exc:
+                    error = _error(exc)
+            out["path"].append(path), out["error"].append(error)
+        yield pa.RecordBatch.from_pydict(out, schema=_status_arrow)
+
+
+_status_arrow = pa.schema([("path", pa.string()), ("error", pa.string())])
