@@ -41,7 +41,7 @@ def source_prefix_name(stem: str) -> str:
 
 
 def snake_sql(x: str) -> str:
-    return f"lower(regexp_replace(regexp_replace({x}, {lit_sql(_NON_ALNUM)}, '_'), {lit_sql('^_+|_+$')}, ''))"
+    return f"lower(trim(BOTH '_' FROM regexp_replace({x}, {lit_sql(_NON_ALNUM)}, '_')))"
 
 
 def feature_label_sql(x: str) -> str:

@@ -101,7 +101,9 @@ def parse_instant_sql(x: str) -> str:
 
 def local_date_sql(x: str) -> str:
     text = _text(x)
-    tries = [f"try_to_date(regexp_extract({text}, {lit_sql(p)}, 1), {lit_sql(fmt)})" for p, fmt in LOCAL_DATE_FORMS]
+    # nullif: the date parser only sees text that matched its form (a failed parse is costly).
+    tries = [f"try_to_date(nullif(regexp_extract({text}, {lit_sql(p)}, 1), ''), {lit_sql(fmt)})"
+             for p, fmt in LOCAL_DATE_FORMS]
     return f"coalesce({', '.join(tries)})"
 
 
@@ -110,7 +112,11 @@ def month_number_sql(x: str) -> str:
     numeric = f"try_cast(nullif(regexp_extract({text}, {lit_sql(r'(?U)^\s*[+]?0*([1-9]|1[0-2])(\.0*)?\s*$')}, 1), '') as int)"
     lookup = "map(" + ", ".join(f"'{a}', {i}" for i, a in enumerate(MONTH_ABBREVIATIONS, 1)) + ")"
     named = f"try_element_at({lookup}, substr(lower({utrim_sql(text)}), 1, 3))"
-    return f"cast(coalesce({numeric}, month({local_date_sql(x)}), {named}) as int)"
+    # Most values are spelled exactly like a month name, its abbreviation or its number;
+    # a hash lookup answers those (with the same result as the rules below) before any regex.
+    exact = "map(" + ", ".join(f"'{k}', {i}" for i, n in enumerate(MONTH_NAMES, 1)
+                               for k in dict.fromkeys((n, n[:3], str(i)))) + ")"
+    return f"cast(coalesce(try_element_at({exact}, {text}), {numeric}, month({local_date_sql(x)}), {named}) as int)"
 
 
 def month_name_sql(m: str) -> str:
@@ -118,7 +124,9 @@ def month_name_sql(m: str) -> str:
     return f"try_element_at({names}, cast({m} as int))"
 
 
-def month_start_sql(y: str, m: str) -> str:
+def month_start_sql(y: str, m: str, integers: bool = False) -> str:
+    if integers:
+        return f"CASE WHEN {y} BETWEEN 1 AND 9999 AND {m} BETWEEN 1 AND 12 THEN make_date({y}, {m}, 1) END"
     text = f"concat_ws('-', cast({to_whole_number_sql(y)} as string), cast({to_whole_number_sql(m)} as string), '1')"
     return f"try_to_date({_whole_match_sql(text, '[0-9]{4}-[0-9]{1,2}-1')}, 'yyyy-M-d')"
 
@@ -182,9 +190,12 @@ def month_name(col: str) -> Column:
     return F.expr(month_name_sql(name_sql(col)))
 
 
-def month_start(year: str, month: str) -> Column:
-    """First day of the month when year and month are valid whole numbers, else null."""
-    return F.expr(month_start_sql(name_sql(year), name_sql(month)))
+def month_start(year: str, month: str, integers: bool = False) -> Column:
+    """First day of the month when year and month are valid whole numbers, else null.
+
+    With ``integers`` (both columns already integer typed) no text is parsed.
+    """
+    return F.expr(month_start_sql(name_sql(year), name_sql(month), integers))
 
 
 def month_index(year: str, month: str) -> Column:

@@ -106,7 +106,9 @@ def normalize_month(df: DataFrame) -> DataFrame:
 def add_month_start(df: DataFrame) -> DataFrame:
     """Add ``country_month``, the first day of the month, when year and month exist."""
     if "year" in df.columns and "month" in df.columns:
-        return df.withColumn("country_month", month_start("year", "month"))
+        types = dict(df.dtypes)
+        integers = types["year"] in ("int", "bigint", "smallint", "tinyint") and types["month"] in ("int", "bigint")
+        return df.withColumn("country_month", month_start("year", "month", integers))
     return df
 
 
@@ -128,8 +130,12 @@ def standardize(df: DataFrame, instant_column: str | None = None, on_collision:
 
 def hrp_status(sheet: str) -> Column:
     """``non_hrp`` for the Non_HRP sheet, ``hrp`` for sheets starting HRP_, else null."""
-    sheet_id = snake(sheet)
-    return F.when(sheet_id == "non_hrp", F.lit("non_hrp")).when(sheet_id.startswith("hrp_"), F.lit("hrp"))
+    from ..functions.names import snake_sql
+    from ..functions.parsing import name_sql
+
+    sheet_id = snake_sql(name_sql(sheet))
+    return F.expr(f"CASE {sheet_id} WHEN 'non_hrp' THEN 'non_hrp' ELSE "
+                  f"CASE WHEN startswith({sheet_id}, 'hrp_') THEN 'hrp' END END")
 
 
 def is_data_sheet(sheet: str) -> Column:
