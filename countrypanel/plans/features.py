@@ -142,7 +142,12 @@ def pairwise_correlations(table: DataFrame, columns: list[str]) -> DataFrame:
     entries = ", ".join(
         f"named_struct('a', '{a}', 'b', '{b}', 'x', cast({name_sql(a)} as double), 'y', cast({name_sql(b)} as double))"
         for a, b in pairs)
-    values = table.select(F.explode(F.expr(f"array({entries})")).alias("p")).select("p.*")
+    # Only the compared columns travel; they are spread over the cluster before the
+    # pair expansion, which multiplies rows by the number of pairs.  The input has one
+    # row per country-month key, so this shuffle is bounded by the panel, not the raw data.
+    narrow = table.select(*[F.col(name_sql(c)) for c in cols])
+    narrow = narrow.repartition(table.sparkSession.sparkContext.defaultParallelism)
+    values = narrow.select(F.explode(F.expr(f"array({entries})")).alias("p")).select("p.*")
     stats = values.groupBy("a", "b").agg(
         F.count_if(F.col("x").isNotNull() & F.col("y").isNotNull()).alias("n_rows"),
         F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))

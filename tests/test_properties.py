@@ -139,3 +139,20 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_correlations_match_brute_force(spark, small):
+    from countrypanel.plans import features
+
+    table = assembly.feature_table_unsorted(spark, small)
+    cols = features.default_correlation_columns(table)
+    got = {(r.column_a, r.column_b): (r.n_rows, r.correlation) for r in features.pairwise_correlations(table, cols).collect()}
+    frame = table.select(*cols).toPandas().astype("float64")
+    for a, b in got:
+        both = frame[[a, b]].dropna()
+        n, corr = got[(a, b)]
+        assert n == len(both)
+        if n < 2 or both[a].std() < 1e-12 or both[b].std() < 1e-12:
+            assert corr is None
+        else:
+            assert corr == pytest.approx(both[a].corr(both[b]), abs=1e-9)
