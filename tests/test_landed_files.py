@@ -108,3 +108,16 @@ def test_workbook_sheets_and_rows(files):
     rows = sorted((r.sheet_name, r.row_no, tuple(r.cells)) for r in landed.decoded_rows(files).collect())
     assert rows == [("HRP_1", 1, ("Country", "Year")), ("HRP_1", 2, ("Ithãna", None, "2021")),
                     ("TOU", 1, ("Terms of use",))]
+
+
+def test_csv_sink_and_reader_round_trip(spark, tmp_path):
+    from countrypanel.sources.sinks import read_csv, write_csv
+
+    # Made-up rows: a quote, a comma, a line break, padding and a null-token code.
+    rows = [("AAA", 'said "ok", then\nleft', " padded ", 1), ("NA", None, "", 2)]
+    df = spark.createDataFrame(rows, "code string, note string, pad string, n int")
+    out = str(tmp_path / "table")
+    write_csv(df, out)
+    back = read_csv(spark, out, multi_line=True, keep_text=["code"])
+    got = sorted(tuple(r) for r in back.collect())
+    assert got == [("AAA", 'said "ok", then\nleft', " padded ", "1"), ("NA", None, None, "2")]
