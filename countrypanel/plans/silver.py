@@ -166,3 +166,16 @@ def covid_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized hazard alert items."""
     return silver(spark, data_dir, t.ALERTS)
+
+
+def write_conflict_silver(spark: SparkSession, data_dir: str, out_root: str) -> tuple[str, str]:
+    """Write a raw copy per workbook and sheet, and the Silver rows partitioned by source dataset.
+
+    Both are single jobs over one scan each; no row is dropped.  Returns both folders.
+    """
+    from ..sources.sinks import write_parquet
+
+    raw = t.read_table(spark, data_dir, t.CONFLICT)
+    write_parquet(raw, f"{out_root}/raw", partition_by=["workbook", "sheet"])
+    write_parquet(conflict_silver(raw), f"{out_root}/silver", partition_by=["source_dataset"])
+    return f"{out_root}/raw", f"{out_root}/silver"

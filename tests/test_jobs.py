@@ -85,3 +85,15 @@ def test_escalation_classifier_beats_chance_on_held_out_months(spark, data_root)
     scored = models.escalation_classifier(spark, os.path.join(data_root, "sf0.01"))
     assert scored.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert models.holdout_auc(scored) > 0.6
+
+
+def test_conflict_silver_written_per_workbook(spark, small):
+    from countrypanel.plans import silver
+
+    raw_dir, silver_dir = silver.write_conflict_silver(spark, small, tempfile.mkdtemp(prefix="silver-"))
+    raw = spark.read.parquet(os.path.join(small, "conflict_monthly.parquet"))
+    assert spark.read.parquet(raw_dir).count() == raw.count()
+    written = spark.read.parquet(silver_dir)
+    assert written.count() == raw.count()
+    assert sorted(r[0] for r in written.select("source_dataset").distinct().collect()) == [
+        "civilian_targeting_events", "demonstration_events", "political_violence_events"]
