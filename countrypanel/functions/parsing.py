@@ -33,13 +33,14 @@ NUMBER_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 # Instant forms accepted by :func:`parse_instant`: (regular expression, datetime pattern).
 # Offsets are converted to UTC; forms without a zone are taken as UTC.
-INSTANT_FORMS = [
-    (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "yyyy-M-d"),
-    (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", "yyyy-M-d'T'HH:mm:ss"),
-    (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})", "yyyy-M-d'T'HH:mm:ssXXX"),
-    (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "M/d/yyyy"),
-    (r"[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}", "yyyy/M/d"),
-]
+INSTANT_FORMS = {
+    "date": (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "yyyy-M-d"),
+    "datetime": (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", "yyyy-M-d'T'HH:mm:ss"),
+    "datetime_offset": (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})",
+                        "yyyy-M-d'T'HH:mm:ssXXX"),
+    "month_day_year": (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "M/d/yyyy"),
+    "year_month_day": (r"[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}", "yyyy/M/d"),
+}
 # RFC 822 with weekday and zone name; the weekday is dropped before parsing.
 RFC822_FORM = (r"(?U)^\s*[A-Za-z]{3}, ([0-9]{1,2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [A-Za-z]+)\s*$",
                "d MMM yyyy HH:mm:ss z")
@@ -91,11 +92,16 @@ def to_whole_number_sql(x: str) -> str:
     return f"try_cast(nullif(regexp_extract({_text(x)}, {pattern}, 1), '') as bigint)"
 
 
-def parse_instant_sql(x: str) -> str:
+ALL_INSTANT_FORMS = (*INSTANT_FORMS, "rfc822")
+
+
+def parse_instant_sql(x: str, forms: tuple[str, ...] = ALL_INSTANT_FORMS) -> str:
     text = _text(x)
-    tries = [f"try_to_timestamp({_whole_match_sql(text, p)}, {lit_sql(fmt)})" for p, fmt in INSTANT_FORMS]
-    rfc = f"nullif(regexp_extract({text}, {lit_sql(RFC822_FORM[0])}, 1), '')"
-    tries.append(f"try_to_timestamp({rfc}, {lit_sql(RFC822_FORM[1])})")
+    tries = [f"try_to_timestamp({_whole_match_sql(text, INSTANT_FORMS[f][0])}, {lit_sql(INSTANT_FORMS[f][1])})"
+             for f in forms if f in INSTANT_FORMS]
+    if "rfc822" in forms:
+        rfc = f"nullif(regexp_extract({text}, {lit_sql(RFC822_FORM[0])}, 1), '')"
+        tries.append(f"try_to_timestamp({rfc}, {lit_sql(RFC822_FORM[1])})")
     return f"coalesce({', '.join(tries)})"
 
 
@@ -158,15 +164,16 @@ def to_int(col: str) -> Column:
     return F.expr(f"try_cast({to_whole_number_sql(name_sql(col))} as int)")
 
 
-def parse_instant(col: str) -> Column:
+def parse_instant(col: str, forms: tuple[str, ...] = ALL_INSTANT_FORMS) -> Column:
     """Read text as a UTC instant from a fixed list of forms, independent of row order.
 
-    Accepted: ``yyyy-MM-dd``; ISO date-time with or without an offset; ``M/d/yyyy``;
+    Forms (names of ``INSTANT_FORMS`` plus ``rfc822``): ``yyyy-MM-dd``; ISO date-time
+    without a zone (taken as UTC) or with an offset (converted); ``M/d/yyyy``;
     ``yyyy/M/d``; RFC 822 with weekday and zone name (``Tue, 19 Nov 2024 17:43:00 GMT``).
-    Impossible dates, bare times and other text give null.  The session time zone must
-    be UTC (see :func:`countrypanel.session.configure`).
+    Impossible dates, bare times, forms not listed and other text give null.  The session
+    time zone must be UTC (see :func:`countrypanel.session.configure`).
     """
-    return F.expr(parse_instant_sql(name_sql(col)))
+    return F.expr(parse_instant_sql(name_sql(col), tuple(forms)))
 
 
 def local_date(col: str) -> Column:

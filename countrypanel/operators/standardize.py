@@ -68,7 +68,8 @@ def resolve_aliases(df: DataFrame) -> DataFrame:
     return df.withColumns(added) if added else df
 
 
-def derive_period(df: DataFrame, instant_column: str | None = None) -> DataFrame:
+def derive_period(df: DataFrame, instant_column: str | None = None,
+                  instant_forms: tuple[str, ...] | None = None) -> DataFrame:
     """Fill an absent year or month from the first present report or start date, read as UTC.
 
     When ``instant_column`` is given the parsed instant is kept under that name, placed
@@ -79,7 +80,7 @@ def derive_period(df: DataFrame, instant_column: str | None = None) -> DataFrame
     source = next((c for c in PERIOD_DATE_COLUMNS if c in df.columns), None)
     if source is None:
         return df
-    instant = parse_instant(source)
+    instant = parse_instant(source, instant_forms) if instant_forms else parse_instant(source)
     added: dict[str, Column] = {}
     if "year" not in df.columns:
         added["year"] = F.year(instant)
@@ -118,11 +119,12 @@ def canonical_order(df: DataFrame) -> DataFrame:
     return df.select(*first, *[c for c in df.columns if c not in first])
 
 
-def standardize(df: DataFrame, instant_column: str | None = None, on_collision: str = "raise") -> DataFrame:
+def standardize(df: DataFrame, instant_column: str | None = None, on_collision: str = "raise",
+                instant_forms: tuple[str, ...] | None = None) -> DataFrame:
     """Headers, aliases, period, month, month start and column order, in that order."""
     out = normalize_headers(df, on_collision)
     out = resolve_aliases(out)
-    out = derive_period(out, instant_column)
+    out = derive_period(out, instant_column, instant_forms)
     out = normalize_month(out)
     out = add_month_start(out)
     return canonical_order(out)

@@ -57,6 +57,12 @@ def conflict_silver_of(spark: SparkSession, data_dir: str, workbook: str | None
                       lambda: conflict_silver(t.read_table(spark, data_dir, t.CONFLICT)))
 
 
+# Report-date forms of the daily COVID reports.
+COVID_DATE_FORMS = ("date", "datetime", "datetime_offset", "month_day_year", "year_month_day")
+
+# Start-time forms of the alert feed items.
+ALERT_START_FORMS = ("datetime", "datetime_offset", "rfc822")
+
 COVID_SILVER_COLUMNS = [
     "source_dataset", "source_file", "country", "iso3", "year", "month", "month_name", "country_month",
     "date_reported", "reported_at", "country_code", "who_region", "new_cases", "cumulative_cases",
@@ -66,7 +72,7 @@ COVID_SILVER_COLUMNS = [
 
 def covid_silver(raw: DataFrame) -> DataFrame:
     """Daily reports: iso3 copied from the two-letter country_code, year and month from the UTC report date."""
-    body = standardize(raw, instant_column="reported_at")
+    body = standardize(raw, instant_column="reported_at", instant_forms=COVID_DATE_FORMS)
     out = add_provenance(body, F.lit(t.COVID), F.lit(f"{t.COVID}.csv"))
     return out.select(*COVID_SILVER_COLUMNS)
 
@@ -80,7 +86,7 @@ ALERT_SILVER_COLUMNS = [
 
 def alert_silver(raw: DataFrame) -> DataFrame:
     """Alert items: year and month from the start date read as a UTC instant (``start_at``)."""
-    body = standardize(raw, instant_column="start_at")
+    body = standardize(raw, instant_column="start_at", instant_forms=ALERT_START_FORMS)
     out = add_provenance(body, F.lit(t.ALERTS), F.lit(f"{t.ALERTS}.csv"))
     return out.select(*ALERT_SILVER_COLUMNS)
 

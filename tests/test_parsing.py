@@ -53,3 +53,13 @@ def test_snake_names(spark):
     assert names.feature_label_name("...") == "missing"
     got = _one(spark, ["HZ.NAT", "hz nat", None, "", "CamelCase"], names.feature_label)
     assert got == ["hz_nat", "hz_nat", "missing", "missing", "camelcase"]
+
+
+def test_instant_forms_per_source(spark):
+    from countrypanel.plans.silver import ALERT_START_FORMS, COVID_DATE_FORMS
+
+    values = ["2021-03-07", "Tue, 19 Nov 2024 17:43:00 GMT", "2017-02-09T11:40:00", "3/7/2021"]
+    covid = _one(spark, values, lambda c: parsing.parse_instant(c, COVID_DATE_FORMS))
+    alerts = _one(spark, values, lambda c: parsing.parse_instant(c, ALERT_START_FORMS))
+    assert covid == [dt.datetime(2021, 3, 7), None, dt.datetime(2017, 2, 9, 11, 40), dt.datetime(2021, 3, 7)]
+    assert alerts == [None, dt.datetime(2024, 11, 19, 17, 43), dt.datetime(2017, 2, 9, 11, 40), None]
