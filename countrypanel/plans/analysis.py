@@ -331,3 +331,16 @@ def _label_collisions_sql() -> str:
 
 
 LABEL_COLLISIONS_SQL = _label_collisions_sql()
+
+
+def write_disaggregated_health(spark: SparkSession, data_dir: str, out: str,
+                               indicators: list[str] | None = None) -> tuple[str, str]:
+    """Write the disaggregated health pivot and its side output of dropped rows per indicator."""
+    from ..sources.sinks import write_parquet
+
+    write_parquet(disaggregated_health_pivot(spark, data_dir, indicators), f"{out}/pivot")
+    dropped = health_dropped_rows(spark, data_dir)
+    if indicators is not None:
+        dropped = dropped.filter(F.col("indicatorcode").isin(indicators))
+    write_parquet(dropped, f"{out}/dropped_rows")
+    return f"{out}/pivot", f"{out}/dropped_rows"

@@ -197,3 +197,11 @@ def _rolling_sql() -> str:
 
 LAG_FEATURES_SQL = _lag_sql()
 ROLLING_FEATURES_SQL = _rolling_sql()
+
+
+def write_model_feature_set(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Write the model feature set as Parquet and return the stored rows."""
+    from ..sources.sinks import write_parquet
+
+    write_parquet(model_feature_set(spark, data_dir), out)
+    return spark.read.parquet(out)

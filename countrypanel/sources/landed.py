@@ -167,3 +167,13 @@ def csv_cells(files: DataFrame) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_cells(landed(spark, data_dir))
+
+
+def write_landed_checksums(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Write the landed CSV checksums as a table and as one JSON array document sorted by path."""
+    from .sinks import write_parquet
+
+    sums = landed_checksums(spark, data_dir)
+    write_parquet(sums, f"{out}/table")
+    write_json_array(spark.read.parquet(f"{out}/table"), "path", f"{out}/json")
+    return spark.read.parquet(f"{out}/table")

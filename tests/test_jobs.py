@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from countrypanel.plans import assembly, cleaning, models, publish, refresh
+from countrypanel.plans import analysis, assembly, cleaning, models, publish, refresh
 from countrypanel.plans import presets
 
 
@@ -97,3 +97,24 @@ def test_conflict_silver_written_per_workbook(spark, small):
     assert written.count() == raw.count()
     assert sorted(r[0] for r in written.select("source_dataset").distinct().collect()) == [
         "civilian_targeting_events", "demonstration_events", "political_violence_events"]
+
+
+def test_landing_outputs(spark, small):
+    import json as jsonlib
+
+    from countrypanel.sources import catalog, landed
+
+    root = tempfile.mkdtemp(prefix="landing-")
+    manifest = catalog.write_landing_manifest(spark, small, f"{root}/manifest")
+    assert manifest.count() == catalog.landing_manifest(spark, small).count()
+    sums = landed.write_landed_checksums(spark, small, f"{root}/checksums")
+    text = "".join(r.value for r in spark.read.text(f"{root}/checksums/json").collect())
+    doc = jsonlib.loads(text)
+    assert [d["path"] for d in doc] == sorted(r.path for r in sums.collect())
+    assert {d["path"]: d["content_sha256"] for d in doc} == {r.path: r.content_sha256 for r in sums.collect()}
+
+
+def test_health_side_output(spark, small):
+    pivot, dropped = analysis.write_disaggregated_health(spark, small, tempfile.mkdtemp(prefix="health-"))
+    assert spark.read.parquet(pivot).count() > 0
+    assert set(spark.read.parquet(dropped).columns) == {"indicatorcode", "null_year_rows", "null_value_rows"}
