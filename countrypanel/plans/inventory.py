@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.parsing import NUMBER_PATTERN, parse_instant, to_number
+from ..functions.parsing import NUMBER_PATTERN, lit_sql, name_sql, parse_instant, to_number
 from ..operators.keys import duplicate_rows_expr
 from ..session import run_dir
 from ..sources.landed import KEY_CANDIDATES
@@ -45,38 +45,36 @@ def infer_key_columns(columns: list[str]) -> dict[str, str | None]:
             for role, names in KEY_CANDIDATES.items()}
 
 
-def value_class(field: T.StructField) -> Column:
-    """Class of each non-null value: the column type, or for text the form of the text."""
-    c = F.col(f"`{field.name}`")
+def value_class_sql(field: T.StructField) -> str:
+    """SQL class of each non-null value: the column type, or for text the form of the text."""
+    c = name_sql(field.name)
     dt = field.dataType
-    if isinstance(dt, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return F.when(c.isNotNull(), F.lit("integer"))
-    if isinstance(dt, (T.DoubleType, T.FloatType, T.DecimalType)):
-        return F.when(c.isNotNull(), F.lit("double"))
-    if isinstance(dt, T.BooleanType):
-        return F.when(c.isNotNull(), F.lit("boolean"))
-    if isinstance(dt, T.DateType):
-        return F.when(c.isNotNull(), F.lit("date"))
-    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        return F.when(c.isNotNull(), F.lit("timestamp"))
-    text = c.cast("string")
-    return (F.when(c.isNull(), None)
-            .when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), "integer")
-            .when(text.rlike(rf"^\s*{NUMBER_PATTERN}\s*$"), "double")
-            .when(F.lower(F.trim(text)).isin("true", "false"), "boolean")
-            .otherwise("string"))
+    for types, name in (((T.IntegerType, T.LongType, T.ShortType, T.ByteType), "integer"),
+                        ((T.DoubleType, T.FloatType, T.DecimalType), "double"), ((T.BooleanType,), "boolean"),
+                        ((T.DateType,), "date"), ((T.TimestampType, T.TimestampNTZType), "timestamp")):
+        if isinstance(dt, types):
+            return f"CASE WHEN {c} IS NOT NULL THEN '{name}' END"
+    text = f"cast({c} as string)"
+    # Only text starting like a number (after blanks) can be one: a cheap first-character
+    # test spares the regular expressions for words, which most text values are.
+    numeric_start = f"substr(ltrim({text}), 1, 1) IN ('0','1','2','3','4','5','6','7','8','9','+','-','.')"
+    return (f"CASE WHEN {c} IS NULL THEN NULL "
+            f"WHEN {numeric_start} AND rlike({text}, {lit_sql(r'^\s*[+-]?[0-9]+\s*$')}) THEN 'integer' "
+            f"WHEN {numeric_start} AND rlike({text}, {lit_sql(rf'^\s*{NUMBER_PATTERN}\s*$')}) THEN 'double' "
+            f"WHEN lower(trim({text})) IN ('true', 'false') THEN 'boolean' ELSE 'string' END")
 
 
 def profile(df: DataFrame, dataset: str) -> DataFrame:
-    """One row of statistics for a dataset, from a single aggregate."""
+    """One row of statistics for a dataset, from a single aggregate (written as one SQL expression per part)."""
     keys = infer_key_columns(df.columns)
     country, year, month, date = (keys["country_column"], keys["year_column"], keys["month_column"],
                                   keys["date_column"])
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("row_count")]
-    for i, f in enumerate(fields):
-        aggs.append(F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_m{i}"))
-        aggs.append(F.array_sort(F.collect_set(value_class(f))).alias(f"_c{i}"))
+    per_column = ", ".join(
+        f"named_struct('column_name', {lit_sql(f.name)}, "
+        f"'observed_dtypes', array_join(array_sort(collect_set({value_class_sql(f)})), '|'), "
+        f"'missing_count', count_if({name_sql(f.name)} IS NULL))" for f in fields)
+    aggs = [F.count(F.lit(1)).alias("row_count"), F.expr(f"array({per_column})").alias("columns")]
     if year:
         aggs += [F.min(to_number(year)).alias("_ymin"), F.max(to_number(year)).alias("_ymax")]
     if date:
@@ -85,10 +83,6 @@ def profile(df: DataFrame, dataset: str) -> DataFrame:
     if full_key:
         aggs.append(duplicate_rows_expr([f"`{country}`", f"`{year}`", f"`{month}`"]).alias("_dup"))
     stats = df.agg(*aggs)
-    columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
-                                 F.array_join(F.col(f"_c{i}"), "|").alias("observed_dtypes"),
-                                 F.col(f"_m{i}").cast("long").alias("missing_count"))
-                        for i, f in enumerate(fields)])
     return stats.select(
         F.lit(s.silver_name(dataset)).alias("file_name"),
         F.lit(dataset_role(dataset)).alias("dataset_role"),
@@ -106,7 +100,7 @@ def profile(df: DataFrame, dataset: str) -> DataFrame:
         (F.col("_dmax") if date else F.lit(None)).cast("timestamp").alias("maximum_date"),
         (F.col("_dup") if full_key else F.lit(None)).cast("long").alias("duplicate_key_rows"),
         ((F.col("_dup") == 0) if full_key else F.lit(None)).cast("boolean").alias("key_unique"),
-        columns.alias("columns"),
+        "columns",
     )
 
 
