@@ -6,6 +6,7 @@ data is read to choose columns, no row is dropped and no shuffle is introduced.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,8 @@ CANONICAL_ORDER = [
     "admin1", "admin2", "admin1_pcode", "admin2_pcode", "events", "fatalities",
 ]
 
+INTEGER_TYPES = ("int", "bigint", "smallint", "tinyint")
+
 # Sheets kept only as raw copies, never standardized (licence and terms text).
 RAW_ONLY_SHEETS = ["tou", "terms", "licensing"]
 
@@ -119,15 +122,91 @@ def canonical_order(df: DataFrame) -> DataFrame:
     return df.select(*first, *[c for c in df.columns if c not in first])
 
 
+def select_sql(df: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
+    """One projection written as SQL: ``items`` are (output name, SQL expression) pairs.
+
+    The statement is analyzed once through a temporary view named for this call, which
+    is dropped again right away (the returned plan keeps what it needs).  Building a wide
+    projection this way costs one round trip to the JVM instead of several per column.
+    """
+    from ..functions.parsing import name_sql
+
+    view = f"countrypanel_{uuid.uuid4().hex}"
+    df.createOrReplaceTempView(view)
+    try:
+        listing = ", ".join(f"{expr} AS {name_sql(name)}" for name, expr in items)
+        return df.sparkSession.sql(f"SELECT {listing} FROM {view}")
+    finally:
+        df.sparkSession.catalog.dropTempView(view)
+
+
+def _put(items: list[tuple[str, str]], name: str, expr: str, after: str | None = None) -> None:
+    """Replace a column in place, or add it (after ``after`` when given, else at the end)."""
+    for i, (n, _) in enumerate(items):
+        if n == name:
+            items[i] = (name, expr)
+            return
+    if after is not None:
+        at = [n for n, _ in items].index(after) + 1
+        items.insert(at, (name, expr))
+    else:
+        items.append((name, expr))
+
+
 def standardize(df: DataFrame, instant_column: str | None = None, on_collision: str = "raise",
                 instant_forms: tuple[str, ...] | None = None) -> DataFrame:
-    """Headers, aliases, period, month, month start and column order, in that order."""
-    out = normalize_headers(df, on_collision)
-    out = resolve_aliases(out)
-    out = derive_period(out, instant_column, instant_forms)
-    out = normalize_month(out)
-    out = add_month_start(out)
-    return canonical_order(out)
+    """Headers, aliases, period, month, month start and column order, in that order.
+
+    The same steps as :func:`normalize_headers`, :func:`resolve_aliases`,
+    :func:`derive_period`, :func:`normalize_month`, :func:`add_month_start` and
+    :func:`canonical_order`, planned from the column names and applied as two
+    projections (the second reads the parsed month, so it is parsed once).
+    """
+    from ..functions.parsing import (ALL_INSTANT_FORMS, month_name_sql, month_number_sql, month_start_sql,
+                                     name_sql, parse_instant_sql)
+
+    renamed = normalize_headers(df, on_collision)
+    types = dict(renamed.dtypes)
+    items = [(c, name_sql(c)) for c in renamed.columns]
+
+    def present(name: str) -> bool:
+        return any(n == name for n, _ in items)
+
+    for canonical, aliases in (("country", COUNTRY_ALIASES), ("iso3", ISO3_ALIASES), ("year", YEAR_ALIASES)):
+        if not present(canonical):
+            alias = next((a for a in aliases if present(a)), None)
+            if alias is not None:
+                _put(items, canonical, name_sql(alias))
+                types[canonical] = types[alias]
+    derived_month = False
+    if not (present("year") and present("month")):
+        source = next((c for c in PERIOD_DATE_COLUMNS if present(c)), None)
+        if source is not None:
+            instant = parse_instant_sql(name_sql(source), tuple(instant_forms or ALL_INSTANT_FORMS))
+            if not present("year"):
+                _put(items, "year", f"year({instant})")
+                types["year"] = "int"
+            if not present("month"):
+                _put(items, "month", f"month({instant})")
+                derived_month = True
+            if instant_column:
+                _put(items, instant_column, instant, after=source)
+    if present("month") and not derived_month:
+        if types.get("month") in INTEGER_TYPES:
+            # A whole number is a month only from 1 to 12, as the text rules give.
+            _put(items, "month", "CASE WHEN `month` BETWEEN 1 AND 12 THEN cast(`month` as int) END")
+        else:
+            _put(items, "month", month_number_sql(name_sql("month")))
+    first = select_sql(renamed, items)
+    second = [(c, name_sql(c)) for c in first.columns]
+    if present("month"):
+        _put(second, "month_name", month_name_sql(name_sql("month")))
+        if present("year"):
+            integers = types["year"] in INTEGER_TYPES
+            _put(second, "country_month", month_start_sql(name_sql("year"), name_sql("month"), integers))
+    lead = [c for c in CANONICAL_ORDER if any(n == c for n, _ in second)]
+    ordered = [x for c in lead for x in second if x[0] == c] + [x for x in second if x[0] not in lead]
+    return select_sql(first, ordered)
 
 
 def hrp_status(sheet: str) -> Column:
