@@ -64,7 +64,12 @@ def write_json_array(df: DataFrame, order_by: str, path: str) -> str:
     object, ``,`` before the others, ``]`` at the end), so no task holds all rows.
     """
     objects = df.select(F.col(order_by).alias("_k"), F.to_json(F.struct(*df.columns)).alias("_j"))
-    first = F.row_number().over(Window.orderBy("_k")) == 1
+    # The first object is the one with the smallest key (keys are unique, e.g. paths).
+    smallest = objects.agg(F.min("_k")).first()[0]
+    if smallest is None:
+        df.sparkSession.createDataFrame([("[]",)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+        return path
+    first = F.col("_k") == F.lit(smallest)
     lines = objects.select(F.lit(0).alias("_part"), "_k",
                            F.concat(F.when(first, F.lit("[")).otherwise(F.lit(",")), F.col("_j")).alias("value"))
     end = df.sparkSession.range(1).select(F.lit(1).alias("_part"), F.lit(None).cast("string").alias("_k"),

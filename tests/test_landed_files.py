@@ -121,3 +121,15 @@ def test_csv_sink_and_reader_round_trip(spark, tmp_path):
     back = read_csv(spark, out, multi_line=True, keep_text=["code"])
     got = sorted(tuple(r) for r in back.collect())
     assert got == [("AAA", 'said "ok", then\nleft', " padded ", "1"), ("NA", None, None, "2")]
+
+
+def test_json_array_document(spark, files, tmp_path):
+    import json
+
+    out = str(tmp_path / "sums")
+    landed.write_json_array(landed.checksums(files), "path", out)
+    doc = json.loads("".join(r.value for r in spark.read.text(out).collect()))
+    assert [d["path"] for d in doc] == sorted(r.path for r in landed.checksums(files).collect())
+    empty = str(tmp_path / "empty")
+    landed.write_json_array(landed.checksums(files).limit(0), "path", empty)
+    assert json.loads("".join(r.value for r in spark.read.text(empty).collect())) == []
