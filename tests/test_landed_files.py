@@ -133,3 +133,19 @@ def test_json_array_document(spark, files, tmp_path):
     empty = str(tmp_path / "empty")
     landed.write_json_array(landed.checksums(files).limit(0), "path", empty)
     assert json.loads("".join(r.value for r in spark.read.text(empty).collect())) == []
+
+
+def test_conversion_manifest_and_silver(spark, files, tmp_path):
+    from countrypanel.plans import conversion
+
+    out = str(tmp_path / "convert")
+    manifest = {(r.path, r.sheet_name): (r.status, r.rows, r.silver_name)
+                for r in conversion.convert(spark, files, out).collect()}
+    assert ("in/d/book.xlsx", "TOU") not in manifest  # one text row read as a header: no data rows
+    assert manifest[("in/d/book.xlsx", "HRP_1")] == ("normalized", 1, "book__country_month_year")
+    assert ("in/d/book.xlsx", "Notes") not in manifest
+    assert manifest[("in/e/broken.xlsx", None)][0].startswith("failed: ")
+    assert manifest[("in/b/empty.csv", None)][0].startswith("failed: ")
+    assert manifest[("in/a/awkward.csv", None)] == ("normalized", 2, "awkward__country_month_year")
+    book = spark.read.parquet(f"{out}/silver/000001_book__country_month_year").collect()
+    assert [(r.source_sheet_name, r.hrp_status, r.country) for r in book] == [("HRP_1", "hrp", "Ithãna")]
