@@ -118,3 +118,20 @@ def test_health_side_output(spark, small):
     pivot, dropped = analysis.write_disaggregated_health(spark, small, tempfile.mkdtemp(prefix="health-"))
     assert spark.read.parquet(pivot).count() > 0
     assert set(spark.read.parquet(dropped).columns) == {"indicatorcode", "null_year_rows", "null_value_rows"}
+
+
+def test_upsert_merge_is_order_free_and_idempotent(spark, small):
+    from countrypanel.plans import upsert
+    from countrypanel.sources import tables
+
+    raw = tables.read_table(spark, small, tables.CONFLICT)
+    first, second = raw.randomSplit([0.5, 0.5], seed=3)
+    root_a, root_b = tempfile.mkdtemp(prefix="upsert-a-"), tempfile.mkdtemp(prefix="upsert-b-")
+    upsert.merge_into(spark, second, root_a)
+    upsert.merge_into(spark, first, root_a)
+    upsert.merge_into(spark, first, root_a)
+    upsert.merge_into(spark, raw, root_b)
+    expected = sorted(map(tuple, upsert.conflict_snapshot_upsert(spark, small).collect()), key=repr)
+    for root in (root_a, root_b):
+        got = sorted(map(tuple, upsert.current_table(spark, root).collect()), key=repr)
+        assert got == expected
