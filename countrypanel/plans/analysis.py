@@ -344,3 +344,20 @@ def write_disaggregated_health(spark: SparkSession, data_dir: str, out: str,
         dropped = dropped.filter(F.col("indicatorcode").isin(indicators))
     write_parquet(dropped, f"{out}/dropped_rows")
     return f"{out}/pivot", f"{out}/dropped_rows"
+
+
+def _grain_sql() -> str:
+    from .eda import _clean_union_sql
+
+    union = _clean_union_sql("iso3, country, year, month")
+    return ("SELECT d.source, CAST(d.dup AS BIGINT) AS duplicate_grain_rows, "
+            "CAST(COALESCE(n.several, 0) AS BIGINT) AS codes_with_several_names, "
+            "d.dup = 0 AND COALESCE(n.several, 0) = 0 AS passed FROM ("
+            "SELECT source, COUNT(*) - COUNT(DISTINCT {'i': iso3, 'y': year, 'm': month}) AS dup "
+            f"FROM ({union}) GROUP BY source) d LEFT JOIN ("
+            "SELECT source, COUNT(*) FILTER (WHERE names > 1) AS several FROM ("
+            "SELECT source, iso3, COUNT(DISTINCT {'c': country}) AS names "
+            f"FROM ({union}) GROUP BY source, iso3) GROUP BY source) n ON d.source = n.source")
+
+
+ISO3_GRAIN_CHECK_SQL = _grain_sql()

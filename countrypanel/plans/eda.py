@@ -123,3 +123,30 @@ def value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(rule(prefix, "features_numeric", spark.range(1).select(F.lit(len(bad)).alias("v"))))
     out = reduce(lambda a, b: a.unionByName(b), parts)
     return out.withColumn("passed", F.col("violations") == 0)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _clean_union_sql(columns: str) -> str:
+    statements = {
+        p.CIVILIAN_TARGETING: p.CIVILIAN_TARGETING_MONTHLY_SQL, p.DEMONSTRATION: p.DEMONSTRATION_MONTHLY_SQL,
+        p.ALERTS: p.ALERT_MONTHLY_SQL, p.RISK_INDICATORS: p.RISK_INDICATOR_PANEL_SQL,
+        p.POLITICAL_VIOLENCE: p.POLITICAL_VIOLENCE_MONTHLY_SQL, p.FORECASTS: p.FORECAST_PASSTHROUGH_SQL,
+        p.COVID: p.COVID_MONTHLY_SQL, p.HEALTH: p.HEALTH_INDICATOR_PANEL_SQL, p.RISK_TREND: p.RISK_TREND_PANEL_SQL,
+    }
+    return " UNION ALL ".join(f"SELECT '{prefix}' AS source, {columns} FROM ({sql})" for prefix, sql in statements.items())
+
+
+TEMPORAL_COVERAGE_SQL = (
+    "SELECT source, iso3, make_date(CAST(lo // 12 AS INTEGER), CAST(lo % 12 + 1 AS INTEGER), 1) AS first_month, "
+    "make_date(CAST(hi // 12 AS INTEGER), CAST(hi % 12 + 1 AS INTEGER), 1) AS last_month, months_seen, "
+    "CAST(hi - lo + 1 - months_seen AS BIGINT) AS months_missing FROM ("
+    "SELECT source, iso3, MIN(idx) AS lo, MAX(idx) AS hi, COUNT(DISTINCT idx) AS months_seen FROM ("
+    "SELECT source, iso3, year * 12 + month - 1 AS idx FROM (" + _clean_union_sql("iso3, year, month") + ") "
+    "WHERE iso3 IS NOT NULL AND year IS NOT NULL AND month BETWEEN 1 AND 12) GROUP BY source, iso3)")
+
+SOURCE_COVERAGE_MATRIX_SQL = (
+    "SELECT iso3, CAST(len(sources) AS BIGINT) AS n_sources, sources, months_any FROM ("
+    "SELECT iso3, list_sort(list(DISTINCT source)) AS sources, COUNT(DISTINCT (year, month)) AS months_any FROM ("
+    + _clean_union_sql("iso3, year, month") + ") WHERE iso3 IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL "
+    "GROUP BY iso3)")
