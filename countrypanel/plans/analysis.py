@@ -361,3 +361,25 @@ def _grain_sql() -> str:
 
 
 ISO3_GRAIN_CHECK_SQL = _grain_sql()
+
+
+def _name_splits_sql() -> str:
+    from ..functions.duckdb_sql import BLANK, fill
+
+    dataset = ("lower(trim(regexp_replace(regexp_replace(workbook, '\\.xlsx$', ''), '[^0-9A-Za-z]+', '_', 'g'), '_'))")
+    rows = " UNION ALL ".join([
+        f"SELECT {dataset} AS source_dataset, iso3, country FROM conflict_monthly "
+        "WHERE lower(regexp_replace(sheet, '[^0-9A-Za-z]+', '_', 'g')) NOT IN ('tou', 'terms', 'licensing')",
+        "SELECT 'hazard_alerts', iso3, country FROM hazard_alerts",
+        "SELECT 'conflict_forecasts', isoab, name FROM conflict_forecasts",
+        "SELECT 'risk_indicators', iso3, countryname FROM risk_indicators",
+        "SELECT 'health_stats', locationcode, location FROM health_stats",
+        "SELECT 'risk_trend', iso3_code, wri_country FROM risk_trend",
+    ])
+    return ("WITH spelled AS (SELECT iso3, country, COUNT(*) AS rows, list_sort(list(DISTINCT source_dataset)) AS sources "
+            f"FROM ({rows}) WHERE NOT {fill(BLANK, 'iso3')} GROUP BY iso3, country) "
+            "SELECT iso3, country, rows, sources FROM spelled "
+            "WHERE iso3 IN (SELECT iso3 FROM spelled GROUP BY iso3 HAVING COUNT(*) >= 2)")
+
+
+COUNTRY_NAME_SPLITS_SQL = _name_splits_sql()
