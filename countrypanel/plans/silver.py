@@ -185,3 +185,26 @@ def write_conflict_silver(spark: SparkSession, data_dir: str, out_root: str) ->
     write_parquet(raw, f"{out_root}/raw", partition_by=["workbook", "sheet"])
     write_parquet(conflict_silver(raw), f"{out_root}/silver", partition_by=["source_dataset"])
     return f"{out_root}/raw", f"{out_root}/silver"
+
+
+def _conflict_silver_sql() -> str:
+    from ..functions.duckdb_sql import MONTH, fill
+    from ..functions.parsing import MONTH_NAMES
+
+    def snake(x: str) -> str:
+        return f"lower(trim(regexp_replace({x}, '[^0-9A-Za-z]+', '_', 'g'), '_'))"
+
+    dataset = snake(r"regexp_replace(workbook, '\.xlsx$', '')")
+    month_name = "CASE m " + " ".join(f"WHEN {i} THEN '{n}'" for i, n in enumerate(MONTH_NAMES, 1)) + " END"
+    return (
+        f"SELECT {dataset} AS source_dataset, workbook AS source_file, sheet AS source_sheet_name, "
+        f"CASE WHEN {snake('sheet')} = 'non_hrp' THEN 'non_hrp' WHEN starts_with({snake('sheet')}, 'hrp_') "
+        f"THEN 'hrp' END AS hrp_status, country, iso3, year, m AS month, {month_name} AS month_name, "
+        "CASE WHEN year BETWEEN 1 AND 9999 AND m BETWEEN 1 AND 12 THEN make_date(year, m, 1) END AS country_month, "
+        "admin1, admin2, admin1_pcode, admin2_pcode, events, fatalities, retrieved_at "
+        f"FROM (SELECT *, {fill(MONTH, 'month')} AS m FROM conflict_monthly) "
+        f"WHERE {snake('sheet')} NOT IN ('tou', 'terms', 'licensing')")
+
+
+# Reference statement (DuckDB) of the standardized event rows of all three workbooks.
+CONFLICT_SILVER_SQL = _conflict_silver_sql()
