@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import feature_label, snake
-from ..functions.parsing import is_blank, month_index, month_start, to_number
+from ..functions.parsing import is_blank, to_int
 from ..operators.keys import KEY, split_rejects
-from ..operators.reshape import label_value_map, annual_to_monthly, nan_to_null, sum_or_zero
-from ..functions.parsing import to_int
+from ..operators.reshape import nan_to_null, sum_or_zero
 from ..sources import tables as t
 from . import presets as p
 from . import silver as s

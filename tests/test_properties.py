@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countrypanel.operators.assemble import outer_join, panel_join, prefix_features
-from countrypanel.operators.keys import KEY, check_key
+from countrypanel.operators.keys import check_key
 from countrypanel.plans import assembly, presets, silver
 
 from compare import bag
