@@ -34,15 +34,24 @@ MONTH = ("CAST(COALESCE("
          "WHEN 'jun' THEN 6 WHEN 'jul' THEN 7 WHEN 'aug' THEN 8 WHEN 'sep' THEN 9 WHEN 'oct' THEN 10 "
          "WHEN 'nov' THEN 11 WHEN 'dec' THEN 12 END) AS INTEGER)")
 
-# Instant in UTC from the accepted date forms (the connection's time zone is UTC).
+# Instant in UTC from accepted date forms (the connection's time zone is UTC), by form name.
 _TRIMMED = "regexp_replace({c}, '^" + SPACE + "+|" + SPACE + "+$', '', 'g')"
-INSTANT = ("COALESCE("
-           "try_strptime(CASE WHEN regexp_matches(" + _TRIMMED + ", '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$') THEN " + _TRIMMED + " END, '%Y-%m-%d'), "
-           "try_strptime(CASE WHEN regexp_matches(" + _TRIMMED + ", '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') THEN " + _TRIMMED + " END, '%Y-%m-%dT%H:%M:%S'), "
-           "timezone('UTC', try_strptime(CASE WHEN regexp_matches(" + _TRIMMED + ", '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([+-][0-9]{{2}}:[0-9]{{2}}|Z)$') THEN " + _TRIMMED + " END, '%Y-%m-%dT%H:%M:%S%z')), "
-           "try_strptime(CASE WHEN regexp_matches(" + _TRIMMED + ", '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') THEN " + _TRIMMED + " END, '%m/%d/%Y'), "
-           "try_strptime(CASE WHEN regexp_matches(" + _TRIMMED + ", '^[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}$') THEN " + _TRIMMED + " END, '%Y/%m/%d'), "
-           "try_strptime(NULLIF(regexp_extract({c}, '^" + SPACE + "*[A-Za-z]{{3}}, ([0-9]{{1,2}} [A-Za-z]{{3}} [0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}) (GMT|UTC)" + SPACE + "*$', 1), ''), '%d %b %Y %H:%M:%S'))")
+_INSTANT_TRIES = {
+    "date": "try_strptime(CASE WHEN regexp_matches(" + _TRIMMED + ", '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$') THEN " + _TRIMMED + " END, '%Y-%m-%d')",
+    "datetime": "try_strptime(CASE WHEN regexp_matches(" + _TRIMMED + ", '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') THEN " + _TRIMMED + " END, '%Y-%m-%dT%H:%M:%S')",
+    "datetime_offset": "timezone('UTC', try_strptime(CASE WHEN regexp_matches(" + _TRIMMED + ", '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([+-][0-9]{{2}}:[0-9]{{2}}|Z)$') THEN " + _TRIMMED + " END, '%Y-%m-%dT%H:%M:%S%z'))",
+    "month_day_year": "try_strptime(CASE WHEN regexp_matches(" + _TRIMMED + ", '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') THEN " + _TRIMMED + " END, '%m/%d/%Y')",
+    "year_month_day": "try_strptime(CASE WHEN regexp_matches(" + _TRIMMED + ", '^[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}$') THEN " + _TRIMMED + " END, '%Y/%m/%d')",
+    "rfc822": "try_strptime(NULLIF(regexp_extract({c}, '^" + SPACE + "*[A-Za-z]{{3}}, ([0-9]{{1,2}} [A-Za-z]{{3}} [0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}) (GMT|UTC)" + SPACE + "*$', 1), ''), '%d %b %Y %H:%M:%S')",
+}
+
+
+def instant(forms: tuple[str, ...] = tuple(_INSTANT_TRIES)) -> str:
+    """Fragment reading a UTC instant from the named forms only."""
+    return "COALESCE(" + ", ".join(_INSTANT_TRIES[f] for f in forms) + ")"
+
+
+INSTANT = instant()
 
 
 def fill(fragment: str, column: str) -> str:

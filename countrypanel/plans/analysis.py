@@ -307,12 +307,13 @@ CONFLICT_SHEET_COUNTS_SQL = (
 
 
 def _alert_latency_sql() -> str:
-    from ..functions.duckdb_sql import INSTANT, fill
+    from ..functions.duckdb_sql import fill, instant
 
+    when = instant(s.ALERT_START_FORMS)
     lag = "(epoch_us(published_at) - epoch_us(t))"
     return (f"SELECT event_type, COUNT(*) AS items, COUNT(*) FILTER (WHERE {lag} > 30 * 86400000000) AS late_items, "
             f"MAX({lag} / 86400000000.0) AS max_lag_days FROM ("
-            f"SELECT *, {fill(INSTANT, 'from_date')} AS t FROM hazard_alerts) WHERE t IS NOT NULL GROUP BY event_type")
+            f"SELECT *, {fill(when, 'from_date')} AS t FROM hazard_alerts) WHERE t IS NOT NULL GROUP BY event_type")
 
 
 ALERT_LATENCY_SUMMARY_SQL = _alert_latency_sql()

@@ -264,25 +264,27 @@ def _event_monthly_sql(workbook: str, measures: list[str]) -> str:
 
 
 def _covid_monthly_sql() -> str:
-    from ..functions.duckdb_sql import BLANK, INSTANT, NUMBER, fill
+    from ..functions.duckdb_sql import BLANK, NUMBER, fill, instant
 
+    when = instant(s.COVID_DATE_FORMS)
     return ("SELECT iso3, country, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, "
             f"COALESCE(SUM({fill(NUMBER, 'new_cases')}), 0.0) AS covid_new_cases, "
             f"COALESCE(SUM({fill(NUMBER, 'new_deaths')}), 0.0) AS covid_new_deaths, "
             "CAST(MAX(cumulative_cases) AS BIGINT) AS covid_cumulative_cases, "
             "CAST(MAX(cumulative_deaths) AS BIGINT) AS covid_cumulative_deaths "
-            f"FROM (SELECT *, country_code AS iso3, {fill(INSTANT, 'date_reported')} AS t FROM covid_daily) "
+            f"FROM (SELECT *, country_code AS iso3, {fill(when, 'date_reported')} AS t FROM covid_daily) "
             f"WHERE NOT {fill(BLANK, 'iso3')} GROUP BY iso3, country, year(t), month(t)")
 
 
 def _alert_monthly_sql() -> str:
-    from ..functions.duckdb_sql import BLANK, INSTANT, fill
+    from ..functions.duckdb_sql import BLANK, fill, instant
 
+    when = instant(s.ALERT_START_FORMS)
     sev = "CASE WHEN isnan(severity_value) THEN NULL ELSE severity_value END"
     return ("SELECT iso3, country, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, "
             f"COUNT(id) AS gdacs_event_count, MAX({sev}) AS gdacs_max_severity_value, "
             f"AVG({sev}) AS gdacs_mean_severity_value "
-            f"FROM (SELECT *, {fill(INSTANT, 'from_date')} AS t FROM hazard_alerts) "
+            f"FROM (SELECT *, {fill(when, 'from_date')} AS t FROM hazard_alerts) "
             f"WHERE NOT {fill(BLANK, 'iso3')} GROUP BY iso3, country, year(t), month(t)")
 
 

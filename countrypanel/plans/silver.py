@@ -206,5 +206,29 @@ def _conflict_silver_sql() -> str:
         f"WHERE {snake('sheet')} NOT IN ('tou', 'terms', 'licensing')")
 
 
+def _dated_silver_sql(table: str, source: str, instant_name: str, forms: tuple[str, ...],
+                      before: list[str], after: list[str]) -> str:
+    """Reference statement of a Silver table whose year and month come from a parsed instant."""
+    from ..functions.duckdb_sql import fill, instant
+    from ..functions.parsing import MONTH_NAMES
+
+    month_name = "CASE month(t) " + " ".join(f"WHEN {i} THEN '{n}'" for i, n in enumerate(MONTH_NAMES, 1)) + " END"
+    rest = ", ".join(f"t AS {instant_name}" if c == "{instant}" else c for c in after)
+    return (f"SELECT '{table}' AS source_dataset, '{table}.csv' AS source_file, {', '.join(before)}, "
+            "CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, "
+            f"{month_name} AS month_name, CAST(date_trunc('month', t) AS DATE) AS country_month, {rest} "
+            f"FROM (SELECT *, {fill(instant(forms), source)} AS t FROM {table})")
+
+
+COVID_SILVER_SQL = _dated_silver_sql(
+    t.COVID, "date_reported", "reported_at", COVID_DATE_FORMS, ["country", "country_code AS iso3"],
+    ["date_reported", "{instant}", "country_code", "who_region", "new_cases", "cumulative_cases", "new_deaths",
+     "cumulative_deaths"])
+
+ALERT_SILVER_SQL = _dated_silver_sql(
+    t.ALERTS, "from_date", "start_at", ALERT_START_FORMS, ["country", "iso3"],
+    ["id", "event_type", "from_date", "to_date", "{instant}", "severity_value", "severity_unit", "alert_level",
+     "title", "published_at"])
+
 # Reference statement (DuckDB) of the standardized event rows of all three workbooks.
 CONFLICT_SILVER_SQL = _conflict_silver_sql()
