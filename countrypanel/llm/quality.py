@@ -2,7 +2,7 @@
 
 Rolling hashes of several n-gram lengths, in numpy over many texts at once, find the word windows that occur again in
 their text. A text is rejected when too large a share of its characters lies in repeated windows or repeated lines,
-or when it is mostly symbols. The limits per window length are those published for large web corpora.
+or when symbols are frequent.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from .text import Words, table, with_measures
 
-# Largest share of characters inside windows of so many words that the text had before.
-REPEATED_SHARE = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+# Largest share of characters inside windows of so many words that the text had before. One repeated line in a short
+# text stays below it.
+REPEATED_SHARE = dict.fromkeys(range(5, 11), 0.20)
 # Largest share of characters inside lines that the text had before.
-REPEATED_LINES_SHARE = 0.20
+REPEATED_LINES_SHARE = 0.30
 # Most symbols a word.
-SYMBOLS_PER_WORD = 0.5
+SYMBOLS_PER_WORD = 0.1
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 # Odd multipliers, so that arithmetic modulo 2^64 loses nothing.

@@ -42,7 +42,7 @@ def test_measures_equal_plain_counts(spark):
 
 def test_repeated_passage_is_rejected(spark):
     passage = " ".join(f"p{i}" for i in range(30))
-    rest = " ".join(f"w{i}" for i in range(90))
+    rest = " ".join(f"w{i}" for i in range(60))
     frame = spark.createDataFrame([(1, f"{rest} {passage} {passage}", "x")], "id long, text string, kept string")
     row = judge(frame, ["id", "kept"]).first()
     assert row["kept"] == "x" and not row["quality"].base_failed and not row["quality"].kept
