@@ -19,7 +19,7 @@ def docs(spark):
     rng = random.Random(8)
     texts = [prose(rng, 20) for _ in range(30)]
     passage = prose(rng, 8)
-    texts += [texts[0], texts[1].replace("w1", "w2", 1), f"{texts[2]}\n{passage}", f"{passage}\n{prose(rng, 20)}", "same words here. " * 60, None, ""]
+    texts += [texts[0], texts[1].upper().replace(" ", "  "), f"{texts[2]}\n{passage}", f"{passage}\n{prose(rng, 20)}", "same words here. " * 60, None, ""]
     rows = [(i, t, "en", None if i % 7 == 0 else f"s{i % 3}", None, "x") for i, t in enumerate(texts)] + [(None, prose(rng, 20), "en", "s1", 3, "x")]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, size string")
 
