@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import LOWER_ASCII, steps, strings, table
+from .text import LOWER_ASCII, small_batches, steps, strings, table
 
 SENTENCES = 2
 WORDS = 20
@@ -55,6 +55,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     [batch.column("key").take(pa.array(row)), pa.array(np.array(value, np.uint64).view(np.int64)),
                      pa.array(at, pa.int32()), pa.array(number, pa.int32())], names=["key", "span", "at", "number"])
 
+    small_batches(docs.sparkSession)
     rows = (docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
             .mapInArrow(hashed, f"key {kind}, span long, at int, number int"))
     first = (rows.groupBy("span").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("places"))

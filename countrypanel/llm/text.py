@@ -15,7 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from ..session import configure, shared_dir
 
 # Bytes of text that one vectorised step works on; a single longer text is still taken whole.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 4 << 20
+
+BATCH_ROWS = 1000
 
 # Maps bytes A-Z to a-z and leaves all others, so UTF-8 text keeps its non-ASCII characters.
 LOWER_ASCII = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -35,6 +37,11 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send at most as many rows at a time to Python as long texts allow in a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def strings(column: pa.Array) -> pa.Array:
     """A text column with nulls read as empty text."""
     return pc.fill_null(column.cast(pa.large_string()), "")
@@ -50,6 +57,8 @@ def steps(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordB
         edges = np.flatnonzero(np.diff(part)) + 1
         for lo, hi in zip([0, *edges], [*edges, batch.num_rows]):
             yield batch.slice(lo, hi - lo)
+    # workers live on between tasks and stages; what this one held goes back
+    pa.default_memory_pool().release_unused()
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -75,6 +84,7 @@ def with_measures(frame: DataFrame, text: str, carry: list[str], fields: str, me
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.StructArray.from_arrays(arrays, names=kind.names)], names=names)
 
+    small_batches(frame.sparkSession)
     return frame.select(*(F.col(f"`{c}`") for c in carry), F.col(text).alias("_text")).mapInArrow(run, schema)
 
 
