@@ -9,6 +9,7 @@ length, whose size is bounded by the capacity, and gives the same sequences as p
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .text import ranges, steps, stored, strings, table
+from .text import ranges, small_batches, steps, stored, strings, table
 
 CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a worker keeps between batches; rarer ones are encoded again.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
+# A full stop or comma that ends a word: the tokenizer parts it from the letter before it in any case.
+LAST_MARK = r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,])(\s|$)"
 
 _tokenizers: dict[int, tuple] = {}
 
@@ -96,13 +99,19 @@ def plan_runs(counts: dict[int, int], capacity: int) -> np.ndarray:
 
 
 def _tokenizer(model: str):
-    """The worker's tokenizer for this model text, with the ids of words it has met."""
+    """The worker's tokenizer for this model text, one for plain words, and the ids of words it has met.
+
+    A word of Latin letters in lower case needs no normalizing or splitting, so the second one leaves that out.
+    """
     key = hash(model)
     if key not in _tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        _tokenizers[key] = (Tokenizer.from_str(model), {})
+        plain = Tokenizer.from_str(model)
+        plain.normalizer = normalizers.Sequence([])
+        plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        _tokenizers[key] = (Tokenizer.from_str(model), plain, {})
     return _tokenizers[key]
 
 
@@ -113,13 +122,20 @@ def encode_texts(texts: pa.Array, model: str) -> tuple[np.ndarray, np.ndarray]:
     """
     import pyarrow.compute as pc
 
-    tokenizer, known = _tokenizer(model)
+    tokenizer, plain, known = _tokenizer(model)
+    # the same ids with fewer distinct words; special tokens are told by their case
+    texts = pc.replace_substring_regex(texts, LAST_MARK, r"\1 \2\3")
+    if not pc.any(pc.match_substring(texts, "<|")).as_py():
+        texts = pc.ascii_lower(texts)
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
     distinct = coded.dictionary.to_pylist()
     new = [w for w in distinct if w not in known]
-    fresh = {w: np.array(e.ids, dtype="<u4").tobytes()
-             for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+    latin = [w for w in new if w.isalpha() and max(w) < "\u0100"]
+    other = [w for w in new if not (w.isalpha() and max(w) < "\u0100")]
+    fresh = {w: array("I", e.ids).tobytes() for words_, coder, given in (
+        (latin, plain, [w.lower() for w in latin]), (other, tokenizer, other))
+        for w, e in zip(words_, coder.encode_batch_fast(given, add_special_tokens=False))}
     ids = [known[w] if w in known else fresh[w] for w in distinct]
     if len(known) < KEPT_WORDS:
         known.update(fresh)
@@ -136,7 +152,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenize every text, add ``end_id``, and cut what is longer than ``capacity``.
 
-    ``tokenizer`` is the path of a ``tokenizers`` file on the submitting machine. Returns the key, ``piece`` (from 0),
+    ``tokenizer`` is the path, on the submitting machine, of a ``tokenizers`` file of the kind that lower-cases text and
+    drops white space. Returns the key, ``piece`` (from 0),
     ``start`` (ids before it), ``length`` and ``token_ids`` (little-endian unsigned 32-bit). A null or empty text
     gives one piece that holds only ``end_id``; other columns are ignored; repeated rows are tokenized each.
     """
@@ -163,6 +180,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
                  tokens.cast(pa.binary())], names=[key, "piece", "start", "length", "token_ids"])
 
     kind = docs.schema[key].dataType.simpleString()
+    small_batches(docs.sparkSession)
     return docs.select(F.col(key), F.col(text).alias("text")).mapInArrow(
         pieces, f"`{key}` {kind}, piece int, start long, length long, token_ids binary")
 
