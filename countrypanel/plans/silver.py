@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import snake_sql
-from ..operators.standardize import add_provenance, is_data_sheet, standardize
-from ..session import reuse_plan
+from ..operators.standardize import add_provenance, standardize
 from ..sources import tables as t
 
 # The three event workbooks, by file name, in name order.
@@ -43,7 +42,7 @@ def conflict_silver(raw: DataFrame) -> DataFrame:
     ``workbook`` and ``sheet`` become provenance columns; country, code, year, admin
     and count columns are copied unchanged; ``month`` is parsed from its many spellings.
     """
-    body = standardize(raw.filter(is_data_sheet("sheet")))
+    body = standardize(raw)
     dataset = F.expr(snake_sql(r"regexp_replace(`workbook`, r'\.xlsx$', '')"))
     out = add_provenance(body, dataset, F.col("workbook"), "sheet")
     return out.select(*CONFLICT_SILVER_COLUMNS)
@@ -53,8 +52,7 @@ def conflict_silver_of(spark: SparkSession, data_dir: str, workbook: str | None
     """Silver rows of one workbook (filter pushed into the scan) or of all three."""
     if workbook is not None:
         return silver(spark, data_dir, workbook_dataset(workbook))
-    return reuse_plan(spark, ("silver", data_dir, "conflict"),
-                      lambda: conflict_silver(t.read_table(spark, data_dir, t.CONFLICT)))
+    return conflict_silver(t.read_table(spark, data_dir, t.CONFLICT))
 
 
 # Report-date forms of the daily COVID reports.
@@ -147,7 +145,7 @@ METADATA_DATASETS = [t.CODEBOOK, t.REGISTRY]
 
 def silver(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """The Silver rows of one dataset, built lazily from its raw table."""
-    return reuse_plan(spark, ("silver", data_dir, dataset), lambda: SILVER_BY_DATASET[dataset].frame(spark, data_dir))
+    return SILVER_BY_DATASET[dataset].frame(spark, data_dir)
 
 
 def silver_name(dataset: str) -> str:

@@ -41,22 +41,6 @@ def build_session(master: str | None = None, app_name: str = "countrypanel", par
     return configure(spark)
 
 
-_PLANS: dict[tuple, object] = {}
-
-
-def reuse_plan(spark: SparkSession, key: tuple, build):
-    """Build a lazy DataFrame (or tuple of them) once per session and key, then reuse it.
-
-    DataFrames are immutable plans, so queries of one session can share them; this
-    saves rebuilding and re-analyzing the same source plans for every query.  Inputs
-    are read-only, so a plan stays valid for the life of the session.
-    """
-    full = (spark.sparkContext.applicationId, id(spark)) + key
-    if full not in _PLANS:
-        _PLANS[full] = build()
-    return _PLANS[full]
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
@@ -47,7 +48,8 @@ def is_lfs_pointer(content: bytes) -> bool:
 
 def csv_records(content: bytes) -> Iterator[list[str]]:
     """CSV records (comma, double quotes with doubled-quote escape, quoted newlines allowed)."""
-    return csv.reader(io.StringIO(decode_text(content), newline=""))
+    csv.field_size_limit(sys.maxsize)
+    return (record for record in csv.reader(io.StringIO(decode_text(content), newline="")) if record)
 
 
 def header_fields(content: bytes) -> list[str]:
@@ -103,6 +105,7 @@ class Workbook:
         """(row number, cell texts) per stored row; gaps are null up to the last non-empty cell."""
         if part not in self.zip.namelist():
             return
+        row_no = 0
         with self.zip.open(part) as fh:
             for _, el in ElementTree.iterparse(fh):
                 if el.tag != f"{_NS}row":
@@ -121,11 +124,24 @@ class Workbook:
                             value = self.shared_strings[int(value)]
                     if value is not None and value != "":
                         cells[col] = value
-                row_no = int(el.get("r")) if el.get("r") else None
+                row_no = int(el.get("r")) if el.get("r") else row_no + 1
                 el.clear()
-                if cells:
-                    width = max(cells)
-                    yield row_no, [cells.get(i) for i in range(1, width + 1)]
+                yield row_no, [cells.get(i) for i in range(1, max(cells, default=0) + 1)]
+
+    def readable_rows(self) -> Iterator[tuple[str, int, list[str | None]]]:
+        """(sheet, row number, cell texts) of all sheets; nothing if any sheet is damaged.
+
+        Sheets are read through once beforehand, so no rows of a broken file are held or passed on.
+        """
+        try:
+            for _, part in self.sheets:
+                for _ in self.rows(part):
+                    pass
+        except Exception:  # damaged archive or markup: the conversion reports the file
+            return
+        for name, part in self.sheets:
+            for row_no, cells in self.rows(part):
+                yield name, row_no, cells
 
 
 # ---------------------------------------------------------------- mapInArrow functions
@@ -137,7 +153,7 @@ HEADER_SCHEMA = "path string, position int, raw_name string"
 
 
 def _error(exc: Exception) -> str:
-    return f"{type(exc).__name__}: {exc}"[:300]
+    return f"{type(exc).__name__}: {exc}"
 
 
 def workbook_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +181,7 @@ def workbook_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 book = Workbook(content or b"")
             except Exception:  # unreadable workbooks are reported by workbook_sheets
                 continue
-            for name, part in book.sheets:
-                for row_no, cells in book.rows(part):
+            for name, row_no, cells in book.readable_rows():
                     out["path"].append(path), out["sheet_name"].append(name)
                     out["row_no"].append(row_no), out["cells"].append(cells)
                     if len(out["path"]) >= BATCH_ROWS:
@@ -190,7 +205,9 @@ def csv_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     header = [f.strip() for f in record]
                     continue
                 record_no += 1
-                for i, name in enumerate(header):
+                # fields beyond the header are named by their position
+                names = header + [f"column_{i + 1}" for i in range(len(header), len(record))]
+                for i, name in enumerate(names):
                     field = record[i] if i < len(record) else None
                     out["path"].append(path), out["record_no"].append(record_no)
                     out["column_name"].append(name)
@@ -229,7 +246,7 @@ def csv_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out = {"path": [], "sheet_name": [], "row_no": [], "cells": []}
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            if not content:
+            if not content or is_lfs_pointer(content):
                 continue
             try:
                 content.decode("utf-8")
@@ -253,10 +270,12 @@ def csv_status(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             error = None
             if not content:
                 error = "no columns to parse from file"
+            elif is_lfs_pointer(content):
+                error = "Git LFS pointer instead of data"
             else:
                 try:
-                    text = content.decode("utf-8")
-                    header = next(csv.reader(io.StringIO(text.lstrip("﻿"), newline="")), None)
+                    content.decode("utf-8")
+                    header = next(csv_records(content), None)
                     if not header:
                         error = "no columns to parse from file"
                 except (UnicodeDecodeError, csv.Error) as exc:
