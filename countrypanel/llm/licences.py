@@ -122,7 +122,7 @@ def scan(text: bytes, phrases) -> tuple:
     # each byte as one character: phrases are ASCII, and places need no decoding
     line = b" " + b" ".join(words) + b" " if words else b""
     line = line.decode("latin-1")
-    starts, labels, freedom, tagged, at, word = [], set(), [], False, 0, 0
+    starts, labels, freedom, tagged, at, spaces = [], set(), [], False, 0, 0
     base: set[str] = set()
     for end, phrase in phrases.iter(line):
         if phrase == TAG:
@@ -132,8 +132,9 @@ def scan(text: bytes, phrases) -> tuple:
         labels.add(label)
         freedom.append(FREEDOM[label])
         if phrase in BASE_PHRASES:
-            start = end - len(phrase) - 1
-            starts.append(line.count(" ", 0, start))
+            # matches come by their ends, so the words before them are counted once
+            spaces, at = spaces + line.count(" ", at, end), end
+            starts.append(spaces - 1 - phrase.count(" "))
             base.add(label)
     expressions = []
     if tagged:

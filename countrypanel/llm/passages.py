@@ -1,8 +1,9 @@
 """Removal of passages that repeat across documents.
 
 A span is a run of consecutive sentences: from each sentence on, the fewest that are at least ``SENTENCES`` and hold
-at least ``WORDS`` words. Spans are hashed and matched over the whole corpus; every sentence in a span that has stood
-earlier (in the order of keys, then of places) is cut out, so the first copy stays.
+at least ``WORDS`` words. A sentence of ``LONG`` words or more is a passage by itself too. Spans are hashed and matched
+over the whole corpus; every sentence in a span that has stood earlier (in the order of keys, then of places) is cut
+out, so the first copy stays.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from .text import LOWER_ASCII, small_batches, steps, strings, table
 
 SENTENCES = 2
 WORDS = 20
+LONG = 40
 # A sentence with the white space after it; lines end sentences too.
 SENTENCE = re.compile(r"[^\n]*?(?:[.!?。！？]+[\"'”’»)\]]*(?:\s+|$)|\n\s*|$)")
 
@@ -28,7 +30,7 @@ def sentences(text: str) -> list[str]:
     return [s for s in SENTENCE.findall(text) if s]
 
 
-def spans(parts: list[str], least: int = SENTENCES, words: int = WORDS) -> list[tuple[int, int, int]]:
+def spans(parts: list[str], least: int = SENTENCES, words: int = WORDS, long: int = LONG) -> list[tuple[int, int, int]]:
     """(hash, first sentence, number of sentences) of each run, on words in lower case joined by one space."""
     from xxhash import xxh64_intdigest
 
@@ -38,8 +40,9 @@ def spans(parts: list[str], least: int = SENTENCES, words: int = WORDS) -> list[
     ends = np.cumsum([0, *(len(split[i]) for i in full)])
     last = np.maximum(np.searchsorted(ends, ends[:-1] + words), np.arange(len(full)) + least)
     joined = [b" ".join(split[i]) for i in full]
-    return [(xxh64_intdigest(b" ".join(joined[i:j])), full[i], full[j - 1] - full[i] + 1)
+    runs = [(xxh64_intdigest(b" ".join(joined[i:j])), full[i], full[j - 1] - full[i] + 1)
             for i, j in enumerate(last.tolist()) if j <= len(full)]
+    return runs + [(xxh64_intdigest(joined[i]), full[i], 1) for i in np.flatnonzero(np.diff(ends) >= long).tolist()]
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

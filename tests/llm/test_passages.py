@@ -37,3 +37,12 @@ def test_repeat_within_a_text(spark):
     block = " ".join(sentence(rng, 12) for _ in range(3))
     docs = spark.createDataFrame([(1, f"{block} {block}")], "doc_id long, text string")
     assert passages.without_repeats(docs).first()["text"] == block
+
+
+def test_one_long_sentence_is_a_passage(spark):
+    rng = random.Random(3)
+    shared, short = sentence(rng, 55), sentence(rng, 15)
+    texts = [" ".join([sentence(rng, 12), short, sentence(rng, 12), shared, sentence(rng, 12)]) for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in passages.without_repeats(docs).collect()}
+    assert out == {0: texts[0], 1: texts[1].replace(shared + " ", ""), 2: texts[2].replace(shared + " ", "")}
