@@ -21,6 +21,8 @@ from .text import LOWER_ASCII, small_batches, steps, strings, table
 SENTENCES = 2
 WORDS = 20
 LONG = 40
+# Parts into which the places of one span are split, so that a passage found everywhere is no single task's work.
+PARTS = 64
 # A sentence with the white space after it; lines end sentences too.
 SENTENCE = re.compile(r"[^\n]*?(?:[.!?。！？]+[\"'”’»)\]]*(?:\s+|$)|\n\s*|$)")
 
@@ -61,9 +63,13 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     small_batches(docs.sparkSession)
     rows = (docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
             .mapInArrow(hashed, f"key {kind}, span long, at int, number int"))
-    first = (rows.groupBy("span").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("places"))
-             .where("places > 1"))
-    return (rows.join(first, "span").where(F.struct("key", "at") != F.col("first"))
+    rows = rows.withColumn("part", F.pmod(F.hash("key", "at"), F.lit(PARTS)))
+    # the parts a span occurs in are the bits of one number, so its first place is sent to those alone
+    first = (rows.groupBy("span").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("places"),
+                                      F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
+             .where("places > 1")
+             .select("span", "first", F.expr(f"explode(filter(sequence(0, {PARTS - 1}), i -> getbit(parts, i) = 1))").alias("part")))
+    return (rows.join(first, ["span", "part"]).where(F.struct("key", "at") != F.col("first"))
             .select("key", "at", "number"))
 
 
