@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from pyspark.sql import types as T
 from ..functions.parsing import NUMBER_PATTERN, lit_sql, name_sql, parse_instant, to_number
 from ..operators.keys import duplicate_rows_expr
 from ..session import run_dir
-from ..sources.landed import KEY_CANDIDATES
+from ..sources.landed import KEY_CANDIDATES, LFS_SIGNATURE
 from ..sources.sinks import write_parquet
 from . import silver as s
 from .gates import gate_frame
@@ -109,9 +111,32 @@ FILE_COLUMNS = ["file_name", "dataset_role", "file_bytes", "read_status", "row_c
                 "minimum_date", "maximum_date", "duplicate_key_rows", "key_unique"]
 
 
+PROFILE_SCHEMA = ("file_name string, dataset_role string, file_bytes long, read_status string, row_count long, column_count long, "
+                  "country_column string, year_column string, month_column string, date_column string, minimum_year long, "
+                  "maximum_year long, minimum_date timestamp, maximum_date timestamp, duplicate_key_rows long, key_unique boolean, "
+                  "columns array<struct<column_name: string, observed_dtypes: string, missing_count: long>>")
+
+
+def unreadable(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """The row of a dataset whose table cannot be opened: only its name, role and the kind of failure are known."""
+    path = f"{data_dir.rstrip('/')}/{s.SILVER_BY_DATASET[dataset].table}.parquet"
+    try:
+        line = spark.read.text(path).first()
+        status = "lfs_pointer" if line and line["value"].strip() == LFS_SIGNATURE else "error"
+    except (PySparkException, Py4JJavaError):
+        status = "error"
+    known = {"file_name": s.silver_name(dataset), "dataset_role": dataset_role(dataset), "read_status": status}
+    return spark.createDataFrame([known], PROFILE_SCHEMA)
+
+
 def inventory_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One statistics row per Silver dataset (lazily unioned: one job for all)."""
-    parts = [profile(s.silver(spark, data_dir, d), d) for d in s.silver_datasets()]
+    """One statistics row per Silver dataset (lazily unioned: one job for all), readable or not."""
+    parts = []
+    for dataset in s.silver_datasets():
+        try:
+            parts.append(profile(s.silver(spark, data_dir, dataset), dataset))
+        except (PySparkException, Py4JJavaError):
+            parts.append(unreadable(spark, data_dir, dataset))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -128,7 +153,8 @@ def columns_report(profiles: DataFrame) -> DataFrame:
 
 def findings_report(files: DataFrame) -> DataFrame:
     """Errors and warnings per dataset, one row per finding."""
-    feature = F.col("dataset_role") == FEATURE_CANDIDATE
+    # nothing is known of the columns of a dataset that could not be read
+    feature = (F.col("dataset_role") == FEATURE_CANDIDATE) & (F.col("read_status") == "ok")
     incomplete = F.col("country_column").isNull() | F.col("year_column").isNull() | F.col("month_column").isNull()
     dup_message = F.concat(F.lit("duplicate country-month-year rows: "),
                            F.format_number(F.col("duplicate_key_rows"), 0))
@@ -219,7 +245,8 @@ def inventory_checks(spark: SparkSession, expected: list[str], paths: dict[str,
     else:
         bad = spark.range(1).select(F.lit(len(expected)).alias("v"))
     missing_reports = sum(0 if written(p) else 1 for p in paths.values())
-    checks = (spark.range(1).select(F.lit("inputs_present").alias("check"), F.lit(0 if expected else 1).alias("v"))
+    absent = files is None or files.where("read_status = 'ok'").isEmpty()
+    checks = (spark.range(1).select(F.lit("inputs_present").alias("check"), F.lit(int(absent)).alias("v"))
               .unionByName(bad.select(F.lit("one_row_per_dataset").alias("check"), "v"))
               .unionByName(spark.range(1).select(F.lit("reports_written").alias("check"),
                                                  F.lit(missing_reports).alias("v"))))

@@ -8,7 +8,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from countrypanel.plans import conversion, silver, upsert
+from countrypanel.plans import conversion, inventory, silver, upsert
 from countrypanel.sources import decoders, tables
 from countrypanel.streaming import jobs
 
@@ -64,3 +64,27 @@ def test_unreadable_marker_is_no_empty_table(spark, tmp_path):
     (tmp_path / "published" / "1" / "part-0.json").write_text('{"version": "1", "path": "%s/gone"}' % tmp_path)
     with pytest.raises(Exception):
         upsert.current_table(spark, str(tmp_path))
+
+
+def test_inventory_goes_on_past_unreadable_tables(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.001"
+    for name in (tables.CONFLICT, tables.ALERTS, tables.FORECASTS, tables.RISK_INDICATORS, tables.RISK_TREND, tables.CODEBOOK, tables.REGISTRY):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{source}/{name}.parquet")
+    (tmp_path / f"{tables.COVID}.parquet").write_text(decoders.LFS_SIGNATURE + "\noid sha256:0\nsize 1\n")
+    # the health table is absent, and the alerts are cut off
+    (tmp_path / f"{tables.ALERTS}.parquet").unlink()
+    (tmp_path / f"{tables.ALERTS}.parquet").write_bytes(b"PAR1 cut off")
+    files = {r.file_name: r for r in inventory.silver_inventory_files(spark, str(tmp_path)).collect()}
+    status = {d: files[silver.silver_name(d)].read_status for d in silver.silver_datasets()}
+    bad = {tables.COVID: "lfs_pointer", tables.HEALTH: "error", tables.ALERTS: "error"}
+    assert status == {d: bad.get(d, "ok") for d in silver.silver_datasets()}
+    whole = {r.file_name: r for r in inventory.silver_inventory_files(spark, source).collect()}
+    assert all(files[silver.silver_name(d)] == whole[silver.silver_name(d)] for d, v in status.items() if v == "ok")
+    found = {(r.file_name, r.check) for r in inventory.silver_inventory_findings(spark, str(tmp_path)).where("severity = 'error'").collect()}
+    named = {(silver.silver_name(d), "git_lfs" if v == "lfs_pointer" else "csv_read") for d, v in bad.items()}
+    assert {f for f in found if f[0] in {n for n, _ in named}} == named
+
+
+def test_inventory_gate_fails_without_inputs(spark, tmp_path):
+    checks = {r.check: r.passed for r in inventory.inventory_gate(spark, str(tmp_path)).collect()}
+    assert checks == {"inputs_present": False, "one_row_per_dataset": True, "reports_written": True}
