@@ -23,9 +23,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest ``doc_id``; rows without an id stay."""
-    copies = simhash.near_duplicates(docs).where("doc_id != component").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """One row of each near-duplicate group, the one with the smallest ``doc_id``; rows without an id stay.
+
+    Rows that share an id are told apart by their texts, so a text of its own stays when another row of its id is a copy.
+    """
+    content = F.xxhash64("text")
+    rows = simhash.near_duplicates(docs.select("doc_id", "text", content.alias("_content")), carry=("_content",))
+    kept = (rows.where("doc_id = component").groupBy("component", "_content").agg(F.count("*").alias("_rows"))
+            .groupBy(F.col("component").alias("_id")).agg(F.min(F.struct("_content", "_rows")).alias("_first")))
+    this = (F.col("doc_id") == F.col("_id")) & (content == F.col("_first._content"))
+    found = docs.join(kept.where("_first._rows = 1"), this, "left_semi")
+    repeated = docs.join(kept.where("_first._rows > 1"), this, "left_semi").dropDuplicates(["doc_id"])
+    return found.union(repeated).union(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

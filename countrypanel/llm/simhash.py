@@ -142,22 +142,22 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS,
-                    radius: int = RADIUS) -> DataFrame:
+                    radius: int = RADIUS, carry: tuple[str, ...] = ()) -> DataFrame:
     """``fingerprint`` (as a signed long) and ``component`` (smallest key reachable) of every row.
 
     A null text counts as empty; texts without words have fingerprint 0 and link like any other. Rows with a null key
     keep their fingerprint and have a null component unless a row with a key has the same one; repeated keys share
-    their component. Only the key column is carried.
+    their component. The key column and those of ``carry`` are kept.
     """
     def measure(texts):
         return [np.array([fingerprint(t.as_buffer().to_pybytes(), width) for t in texts], np.uint64).view(np.int64)]
 
-    prints = stored(with_measures(docs, text, [key], "value long", measure, "print")
-                    .select(F.col(key).alias("key"), F.col("print.value").alias("fingerprint")))
+    prints = stored(with_measures(docs, text, [key, *carry], "value long", measure, "_print")
+                    .select(F.col(key).alias("key"), F.col("_print.value").alias("fingerprint"), *carry))
     nodes = prints.groupBy("fingerprint").agg(F.min("key").alias("node"))
     found = components(linked(nodes.where("node is not null"), radius))
     classes = nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
-    return prints.join(classes, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component")
+    return prints.join(classes, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component", *carry)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,14 @@ def test_each_stage(spark, docs, tmp_path):
 def test_empty_table(spark, docs):
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_rows_that_share_an_id(spark):
+    # made-up prose: an exact repeated row, and a text of its own under the id of a copy
+    rng = random.Random(9)
+    one, other, third = (prose(rng, 20) for _ in range(3))
+    rows = [(1, one, "a"), (1, one, "a"), (2, one, "a"), (2, other, "a"), (3, third, "a"), (None, third, "a"), (4, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component string")
+    left = [tuple(r) for r in pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    # the other text's group has its own smallest id, 2
+    assert sorted(left, key=str) == sorted({*rows} - {(2, one, "a")}, key=str)
