@@ -223,12 +223,11 @@ def disaggregated_health_pivot(spark: SparkSession, data_dir: str, indicators: l
 
 
 def health_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Side output of the health pivots: accepted rows dropped per indicator for a missing year or value."""
-    accepted = _accepted(s.silver(spark, data_dir, t.HEALTH))
-    return accepted.groupBy("indicatorcode").agg(
-        F.count_if(to_int("year").isNull()).alias("null_year_rows"),
-        F.count_if(nan_to_null("numericvalue").isNull()).alias("null_value_rows"),
-    )
+    """Per health indicator, the accepted rows that the health pivots leave out for a missing year or value."""
+    year, value = to_int("year").isNull(), nan_to_null("numericvalue").isNull()
+    return _accepted(s.silver(spark, data_dir, t.HEALTH)).groupBy("indicatorcode").agg(
+        F.count("*").alias("accepted_rows"), F.count_if(year).alias("missing_year"),
+        F.count_if(value).alias("missing_value"), F.count_if(year | value).alias("dropped_rows"))
 
 
 def codebook_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

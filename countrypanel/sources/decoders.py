@@ -242,7 +242,7 @@ CSV_STATUS_SCHEMA = "path string, error string"
 
 
 def csv_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(path, content) rows of CSV files -> one row per record (row 1 is the header), null tokens as null."""
+    """(path, content) rows of CSV files -> one row per record as stored (row 1 is the header)."""
     out = {"path": [], "sheet_name": [], "row_no": [], "cells": []}
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
@@ -253,9 +253,8 @@ def csv_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             except UnicodeDecodeError:
                 continue
             for row_no, record in enumerate(csv_records(content), 1):
-                cells = [f.strip() for f in record] if row_no == 1 else [None if f in NULL_TOKENS else f for f in record]
                 out["path"].append(path), out["sheet_name"].append(None)
-                out["row_no"].append(row_no), out["cells"].append(cells)
+                out["row_no"].append(row_no), out["cells"].append(record)
                 if len(out["path"]) >= BATCH_ROWS:
                     yield pa.RecordBatch.from_pydict(out, schema=_rows_arrow)
                     out = {"path": [], "sheet_name": [], "row_no": [], "cells": []}

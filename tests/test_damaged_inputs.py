@@ -35,7 +35,7 @@ def test_damaged_files_leave_the_others_alone(spark, tmp_path):
     failed = {name for name, row in status.items() if any(str(v).startswith("failed") for v in row)}
     assert status.keys() == contents.keys() and failed == {"cut.xlsx", "latin.csv", "pointer.csv"}
     raw = [spark.read.parquet(str(p)) for p in (tmp_path / "raw").iterdir() if "good" in p.name]
-    assert {"77", "x"} <= {v for frame in raw for row in frame.collect() for v in row}
+    assert {"77", "x"} <= {v for frame in raw for row in frame.collect() for v in row.cells}
 
 
 def test_changed_table_is_read_anew(spark, tmp_path, data_root):

@@ -45,6 +45,21 @@ def test_refresh_stops_at_failed_gate_and_resumes(spark, small):
     assert {s: (r.status, r.rows) for s, r in again.items()} == {s: (r.status, r.rows) for s, r in first.items()}
 
 
+def test_refresh_tries_a_failed_stage_again(spark, small):
+    class Stopped(refresh.Refresh):
+        def silver_snapshot_publish(self):
+            raise OSError("storage is away")
+
+    root = tempfile.mkdtemp(prefix="refresh-")
+    first = {r.stage: r for r in Stopped(spark, small, root).run().collect()}
+    assert first["silver_snapshot_publish"].error == "OSError: storage is away"
+    assert first["clean_sources_report"].status == "skipped"
+    done = refresh.Refresh(spark, small, root).marker("landing_manifest")
+    again = {r.stage: r for r in refresh.refresh(spark, small, root).collect()}
+    assert again["silver_snapshot_publish"].status == again["clean_sources_report"].status == "ok"
+    assert refresh.Refresh(spark, small, root).marker("landing_manifest") == done
+
+
 def test_refresh_assembles_when_gate_passes(spark, small):
     class Lenient(refresh.Refresh):
         def cleaning_gate(self):
@@ -60,7 +75,7 @@ def test_refresh_assembles_when_gate_passes(spark, small):
 
 def test_publish_replaces_whole_set(spark, small):
     root = tempfile.mkdtemp(prefix="publish-")
-    publish.publish_silver(spark, small, root)
+    assert publish.silver_snapshot_publish(spark, small, root).count() == 11
     publish.publish_silver(spark, small, root, datasets=["covid_daily", "hazard_alerts"])
     current = spark.read.parquet(f"{publish.published_snapshot(spark, root)}/silver")
     assert sorted(r[0] for r in current.select("source_dataset").distinct().collect()) == ["covid_daily", "hazard_alerts"]
@@ -117,7 +132,12 @@ def test_landing_outputs(spark, small):
 def test_health_side_output(spark, small):
     pivot, dropped = analysis.write_disaggregated_health(spark, small, tempfile.mkdtemp(prefix="health-"))
     assert spark.read.parquet(pivot).count() > 0
-    assert set(spark.read.parquet(dropped).columns) == {"indicatorcode", "null_year_rows", "null_value_rows"}
+    rows = spark.read.parquet(os.path.join(small, "health_stats.parquet")).toPandas()
+    rows = rows[rows["locationcode"].fillna("").str.strip() != ""]
+    counted = {r.indicatorcode: r for r in spark.read.parquet(dropped).collect()}
+    assert {k: r.accepted_rows for k, r in counted.items()} == rows.groupby("indicatorcode").size().to_dict()
+    assert {k: r.missing_value for k, r in counted.items()} == rows["numericvalue"].isna().groupby(rows["indicatorcode"]).sum().to_dict()
+    assert all(max(r.missing_year, r.missing_value) <= r.dropped_rows <= r.missing_year + r.missing_value for r in counted.values())
 
 
 def test_upsert_merge_is_order_free_and_idempotent(spark, small):
