@@ -38,6 +38,18 @@ def test_damaged_files_leave_the_others_alone(spark, tmp_path):
     assert {"77", "x"} <= {v for frame in raw for row in frame.collect() for v in row.cells}
 
 
+def test_raw_copies_hold_what_was_read(spark, tmp_path):
+    contents = {"x/Good file.csv": "\ufeff Country,Year,Year,\nAva,2020\n\nNA,2021,,,more\n".encode(), "y/Good file.csv": b"a,b\n", "empty.csv": b"",
+                "good.xlsx": workbook(ROWS + "</sheetData></worksheet>"), "latin.csv": b"a\n\xff\xfe\n"}
+    files = spark.createDataFrame([(n, n.split("/")[-1], len(c), bytearray(c)) for n, c in contents.items()],
+                                  "path string, file_name string, length long, content binary")
+    copies = conversion.list_raw_copies(conversion.write_raw_copies(files, f"{tmp_path}/raw"))
+    assert sorted(map(tuple, copies.collect())) == [
+        ("good.xlsx", "A", "good__a", ["1"], 1, 2),
+        ("x/Good file.csv", None, "good_file", [" Country", "Year", "Year", ""], 2, 4),
+        ("y/Good file.csv", None, "good_file", ["a", "b"], 0, 0)]
+
+
 def test_changed_table_is_read_anew(spark, tmp_path, data_root):
     source = spark.read.parquet(f"{data_root}/sf0.001/conflict_monthly.parquet")
     path = f"{tmp_path}/conflict_monthly.parquet"
