@@ -6,9 +6,10 @@ that Spark runs them as one job; nothing but those counts is materialized.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,30 +23,44 @@ def _clean_tables(spark: SparkSession, data_dir: str) -> list[tuple[p.CleanPrese
     return [(pr, p.cleaned(spark, data_dir, pr.prefix)) for pr in p.PRESETS]
 
 
+Entries = Callable[[p.CleanPreset, Column, dict[str, Column]], list[Column]]
+
+
+def _report(spark: SparkSession, data_dir: str, entries: Entries) -> DataFrame:
+    """Rows of aggregates over the clean tables; the three event workbooks share one scan of the event rows.
+
+    ``entries`` gets a table's preset, whether a row belongs to it, and its columns, and returns structs of aggregates.
+    """
+    parts, events = [], []
+    for pr in p.PRESETS:
+        if pr.prefix in p.CONFLICT_PRESETS:
+            measures = p.CONFLICT_PRESETS[pr.prefix][1]
+            columns = {k: F.col(k) for k in KEY} | {m: F.col(f"{pr.prefix}_{m}") for m in measures}
+            events += entries(pr, F.col(f"{pr.prefix}_events").isNotNull(), columns)
+        else:
+            df = p.cleaned(spark, data_dir, pr.prefix)
+            parts.append(df.agg(F.array(*entries(pr, F.lit(True), {c: F.col(f"`{c}`") for c in df.columns})).alias("rows")))
+    wide = p.conflict_rollups(s.conflict_silver_of(spark, data_dir))
+    parts.append(wide.agg(F.array(*events).alias("rows")))
+    return reduce(lambda a, b: a.unionByName(b), parts).select(F.inline("rows"))
+
+
 def _valid_period(df: DataFrame):
     return F.col("year").isNotNull() & F.col("month").isNotNull() & month_start("year", "month").isNotNull()
 
 
 def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clean source: rows, columns, distinct codes, first and last month, share of null cells."""
-    parts = []
-    for pr, df in _clean_tables(spark, data_dir):
-        ncols = len(df.columns)
-        first_of_month = F.when(_valid_period(df), month_start("year", "month"))
-        nulls = reduce(lambda a, b: a + b, [F.count_if(F.col(f"`{c}`").isNull()) for c in df.columns])
-        agg = df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("iso3").alias("countries"),
-            F.min(first_of_month).alias("first_month"),
-            F.max(first_of_month).alias("last_month"),
-            nulls.alias("_nulls"),
-        )
-        parts.append(agg.select(
-            F.lit(pr.prefix).alias("source"), "rows", F.lit(ncols).cast("long").alias("columns"), "countries",
-            "first_month", "last_month",
-            F.try_divide(F.col("_nulls").cast("double"), F.col("rows") * F.lit(ncols)).alias("null_cell_share"),
-        ))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    def entries(pr: p.CleanPreset, present: Column, columns: dict[str, Column]) -> list[Column]:
+        month = F.when(present, month_start("year", "month"))
+        nulls = reduce(lambda a, b: a + b, [F.count_if(present & c.isNull()) for c in columns.values()])
+        return [F.struct(F.lit(pr.prefix).alias("source"), F.count_if(present).alias("rows"),
+                         F.lit(len(columns)).cast("long").alias("columns"),
+                         F.count_distinct(F.when(present, F.col("iso3"))).alias("countries"),
+                         F.min(month).alias("first_month"), F.max(month).alias("last_month"), nulls.alias("nulls"))]
+
+    share = F.try_divide(F.col("nulls").cast("double"), F.col("rows") * F.col("columns"))
+    return _report(spark, data_dir, entries).withColumn("null_cell_share", share).drop("nulls")
 
 
 def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,19 +83,13 @@ def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing rows and missing rate (0 to 1, null for an empty table) of every clean column."""
-    parts = []
-    for pr, df in _clean_tables(spark, data_dir):
-        agg = df.agg(F.count(F.lit(1)).alias("_rows"),
-                     *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"m{i}") for i, c in enumerate(df.columns)])
-        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("missing_rows"))
-                                    for i, c in enumerate(df.columns)]))
-        long = agg.select(F.col("_rows"), pairs.alias("p"))
-        parts.append(long.select(
-            F.lit(pr.stem).alias("table_name"), F.col("p.column_name").alias("column_name"),
-            F.col("p.missing_rows").cast("long").alias("missing_rows"),
-            F.try_divide(F.col("p.missing_rows").cast("double"), F.col("_rows").cast("double")).alias("missing_rate"),
-        ))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    def entries(pr: p.CleanPreset, present: Column, columns: dict[str, Column]) -> list[Column]:
+        return [F.struct(F.lit(pr.stem).alias("table_name"), F.lit(name).alias("column_name"),
+                         F.count_if(present & c.isNull()).alias("missing_rows"), F.count_if(present).alias("rows"))
+                for name, c in columns.items()]
+
+    rate = F.try_divide(F.col("missing_rows").cast("double"), F.col("rows").cast("double"))
+    return _report(spark, data_dir, entries).withColumn("missing_rate", rate).drop("rows")
 
 
 def top_missing_columns(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
@@ -108,12 +117,15 @@ def value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         return violations.select(F.lit(source).alias("source"), F.lit(name).alias("rule"),
                                  F.col("v").cast("long").alias("violations"))
 
-    for prefix, (workbook, measures) in p.CONFLICT_PRESETS.items():
-        clean = p.cleaned(spark, data_dir, prefix)
-        for m in measures:
-            parts.append(rule(prefix, f"{m}_nonnegative", clean.agg(F.count_if(F.col(m) < 0).alias("v"))))
-        raw = s.conflict_silver_of(spark, data_dir, workbook)
-        parts.append(rule(prefix, "input_events_nonnegative", raw.agg(F.count_if(F.col("events") < 0).alias("v"))))
+    events = s.conflict_silver_of(spark, data_dir)
+    negative_sums = [(prefix, f"{m}_nonnegative", F.col(f"{prefix}_{m}") < 0)
+                     for prefix, (_, measures) in p.CONFLICT_PRESETS.items() for m in measures]
+    negative_inputs = [(prefix, "input_events_nonnegative", (F.col("source_file") == workbook) & (F.col("events") < 0))
+                       for prefix, (workbook, _) in p.CONFLICT_PRESETS.items()]
+    for rows, rules in ((p.conflict_rollups(events), negative_sums), (events, negative_inputs)):
+        counts = F.array(*(F.struct(F.lit(source).alias("source"), F.lit(name).alias("rule"), F.count_if(bad).alias("violations"))
+                           for source, name, bad in rules))
+        parts.append(rows.agg(counts.alias("rows")).select(F.inline("rows")))
     alerts = p.cleaned(spark, data_dir, p.ALERTS)
     parts.append(rule(p.ALERTS, "event_count_positive", alerts.agg(F.count_if(F.col("gdacs_event_count") < 1).alias("v"))))
     for prefix in (p.RISK_INDICATORS, p.HEALTH, p.RISK_TREND):
