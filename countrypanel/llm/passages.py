@@ -4,6 +4,10 @@ A span is a run of consecutive sentences: from each sentence on, the fewest that
 at least ``WORDS`` words. A sentence of ``LONG`` words or more is a passage by itself too. Spans are hashed and matched
 over the whole corpus; every sentence in a span that has stood earlier (in the order of keys, then of places) is cut
 out, so the first copy stays.
+
+Passages of ``RUN`` words or more are found wherever they begin and end, also within sentences. Of every ``WINDOW``
+runs of ``GRAM`` words the one with the least hash is an anchor, so equal passages have equal anchors. The words on both
+sides of an anchor are compared with those around its first copy, and all that are shared are cut.
 """
 
 from __future__ import annotations
@@ -16,16 +20,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import LOWER_ASCII, small_batches, steps, strings, table
+from .text import LOWER_ASCII, Words, small_batches, steps, strings, table
 
 SENTENCES = 2
 WORDS = 20
 LONG = 40
+RUN, GRAM = 50, 25
+# A passage of RUN words holds this many runs of GRAM words; no two anchors in it are further apart.
+WINDOW = RUN - GRAM + 1
 # Parts into which the places of one span are split, so that a passage found everywhere is no single task's work.
 PARTS = 64
 # A sentence with the white space after it; lines end sentences too.
 SENTENCE = re.compile(r"[^\n]*?(?:[.!?。！？]+[\"'”’»)\]]*(?:\s+|$)|\n\s*|$)")
 
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
 
 def sentences(text: str) -> list[str]:
     """The text's sentences; joined, they are the text."""
@@ -47,61 +56,149 @@ def spans(parts: list[str], least: int = SENTENCES, words: int = WORDS, long: in
     return runs + [(xxh64_intdigest(joined[i]), full[i], 1) for i in np.flatnonzero(np.diff(ends) >= long).tolist()]
 
 
+def marks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in lower case, and the text it stands in."""
+    from xxhash import xxh64_intdigest
+
+    words = Words(pc.ascii_lower(texts))
+    hashes = np.fromiter(map(xxh64_intdigest, words.distinct.cast(pa.large_binary()).to_pylist()), np.uint64, len(words.distinct))
+    return hashes[words.codes], words.doc
+
+
+def anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, hash, first word) of the anchors of all texts."""
+    words, doc = marks(texts)
+    starts = len(words) - RUN + 1
+    if starts < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    grams = np.zeros(len(words) - GRAM + 1, np.uint64)
+    for i in range(GRAM):
+        grams = grams * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(grams)]
+    least = np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(1) + np.arange(starts)
+    chosen = np.unique(least[doc[:starts] == doc[RUN - 1:]])
+    text, span = doc[chosen], grams[chosen]
+    at = chosen - np.searchsorted(doc, text)
+    # where few words repeat over and over, one anchor in GRAM words is enough
+    new = np.ones(len(at), bool)
+    new[1:] = (span[1:] != span[:-1]) | (text[1:] != text[:-1]) | (at[1:] // GRAM != at[:-1] // GRAM)
+    return text[new], span[new], at[new]
+
+
+def sides(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Per anchor, short hashes of the ``WINDOW`` words before it, nearest first, and after it; 0 beyond the text."""
+    padded = np.pad((words & np.uint64(0xFFFFFFFF)).astype(np.uint32) | np.uint32(1), WINDOW)
+    step = np.arange(WINDOW)
+    return padded[at[:, None] + np.concatenate([WINDOW - 1 - step, WINDOW + GRAM + step])]
+
+
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Spans that stood earlier: ``key``, the first sentence ``at`` and the ``number`` of sentences."""
+    """Spans that stood earlier: ``key``, the first sentence ``at`` and the ``number`` of sentences.
+
+    For anchors the number is 0, ``at`` is a word, and ``around`` holds the ``sides`` of the first copy.
+    """
     kind = docs.schema[key].dataType.simpleString()
 
     def hashed(batches):
         for batch in steps(batches, "text"):
-            found = [(i, *span) for i, t in enumerate(strings(batch.column("text")).to_pylist()) for span in spans(sentences(t))]
-            if found:
-                row, value, at, number = zip(*found)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").take(pa.array(row)), pa.array(np.array(value, np.uint64).view(np.int64)),
-                     pa.array(at, pa.int32()), pa.array(number, pa.int32())], names=["key", "span", "at", "number"])
+            texts = strings(batch.column("text"))
+            found = [(i, *span) for i, t in enumerate(texts.to_pylist()) for span in spans(sentences(t))]
+            row, value, at, number = zip(*found) if found else ((), (), (), ())
+            anchor_row, anchor, word = anchors(texts)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(pa.array(np.concatenate([np.array(row, np.int64), anchor_row]))),
+                 pa.array(np.concatenate([np.array(value, np.uint64), anchor]).view(np.int64)),
+                 pa.array(np.concatenate([np.array(at, np.int32), word.astype(np.int32)])),
+                 pa.array(np.concatenate([np.array(number, np.int32), np.zeros(len(word), np.int32)]))], names=["key", "span", "at", "number"])
+
+    def surrounded(batches):
+        for batch in batches:
+            asked = batch.filter(pc.is_valid(batch.column("asked")))
+            for text, places in zip(asked.column("text"), asked.column("asked")):
+                words, _ = marks(strings(pa.array([text.as_py()], pa.string())))
+                places = pa.RecordBatch.from_struct_array(places.values)
+                # rows that repeat a key may be shorter than the one the anchor stands in
+                places = places.filter(pa.array(np.asarray(places.column("at")) + GRAM <= len(words)))
+                around = sides(words, np.asarray(places.column("at")).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([*places.columns, pa.array([a.tobytes() for a in around], pa.binary())],
+                                                 names=["span", "key", "at", "parts", "around"])
 
     small_batches(docs.sparkSession)
     rows = (docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
             .mapInArrow(hashed, f"key {kind}, span long, at int, number int"))
     rows = rows.withColumn("part", F.pmod(F.hash("key", "at"), F.lit(PARTS)))
     # the parts a span occurs in are the bits of one number, so its first place is sent to those alone
-    first = (rows.groupBy("span").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("places"),
+    first = (rows.groupBy("span").agg(F.min(F.struct("key", "at", "number")).alias("first"), F.count("*").alias("places"),
                                       F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
-             .where("places > 1")
-             .select("span", "first", F.expr(f"explode(filter(sequence(0, {PARTS - 1}), i -> getbit(parts, i) = 1))").alias("part")))
-    return (rows.join(first, ["span", "part"]).where(F.struct("key", "at") != F.col("first"))
-            .select("key", "at", "number"))
-
-
-def cut(text: str, gone: list[int]) -> str:
-    """The text without the sentences of these numbers."""
-    left = set(gone)
-    return "".join(s for i, s in enumerate(sentences(text)) if i not in left).rstrip()
+             .where("places > 1"))
+    first = first.select("span", F.col("first.key").alias("key"), F.col("first.at").alias("at"), F.col("first.number").alias("number"), "parts")
+    asked = first.where("number = 0").groupBy(F.col("key").alias("asked_key")).agg(
+        F.collect_list(F.struct("span", "key", "at", "parts")).alias("asked"))
+    # joined like the texts to be cut, so that both can read the same exchange; texts not asked for stay in the JVM
+    around = (docs.join(asked, F.col(key) == F.col("asked_key"), "left")
+              .select(F.when(F.col("asked").isNotNull(), F.col(text)).alias("text"), "asked")
+              .mapInArrow(surrounded, f"span long, key {kind}, at int, parts long, around binary"))
+    whole = first.where("number > 0").select("span", "key", "at", "parts", F.lit(None).cast("binary").alias("around"))
+    places = whole.union(around).select(
+        "span", F.struct("key", "at").alias("first"), "around",
+        F.explode(F.expr(f"filter(sequence(0, {PARTS - 1}), i -> getbit(parts, i) = 1)")).alias("part"))
+    return (rows.join(places, ["span", "part"]).where(F.struct("key", "at") != F.col("first"))
+            .select("key", "at", "number", "around"))
+
+
+def cut(text: str, gone: list[int], at: list[int] = (), around: list[bytes] = ()) -> tuple[str, int]:
+    """The text without the sentences ``gone`` and what its anchors share with first copies; the number of sentences cut or shortened."""
+    places = np.array([m.span() for m in WORD.finditer(text)], np.int64).reshape(-1, 2)
+    sentence = np.searchsorted(np.cumsum([len(s) for s in sentences(text)]), places[:, 0], "right")
+    out = np.isin(sentence, gone)
+    if len(at):
+        words, _ = marks(strings(pa.array([text])))
+        known = np.array(at, np.int64) + GRAM <= len(words)
+        at = np.array(at, np.int64)[known]
+        there = np.frombuffer(b"".join(around), np.uint32).reshape(-1, 2, WINDOW)[known]
+        here = sides(words, at).reshape(-1, 2, WINDOW)
+        before, after = np.cumprod((here == there) & (here > 0), axis=2).sum(2).T
+        for start, end in zip(at - before, at + GRAM + after):
+            if end - start >= RUN:
+                out[start:end] = True
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], out, [0]])))
+    left, done = [], 0
+    for first, end in edges.reshape(-1, 2).tolist():
+        start, stop = places[first, 0], places[end, 0] if end < len(places) else len(text)
+        lead = places[first - 1, 1] if first else 0
+        # of the white space on both sides, the one that ends a line stays
+        if first and "\n" in text[places[end - 1, 1]:stop] and "\n" not in text[lead:start]:
+            start, stop = lead, places[end - 1, 1]
+        left.append(text[done:start])
+        done = stop
+    return "".join([*left, text[done:]]).rstrip(), len(np.unique(sentence[out]))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", removed: str = "removed_sentences") -> DataFrame:
-    """All rows and columns of ``docs``, with repeated passages cut from the text, and the number of sentences cut.
+    """All rows and columns of ``docs``, with repeated passages cut from the text, and the number of sentences cut or shortened.
 
     Null and empty texts and rows with a null key stay as they are. Keys are taken as unique: rows that repeat a key
     are seen as one document and lose the same sentences. An empty table stays empty.
     """
-    numbers = F.explode(F.sequence(F.col("at"), F.col("at") + F.col("number") - 1))
-    gone = repeated_spans(docs, key, text).select("key", numbers.alias("sentence")).groupBy("key").agg(
-        F.collect_set("sentence").alias("gone"))
-
-    def cut_all(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        return pa.array([cut(t, n) for t, n in zip(texts.to_pylist(), numbers.to_pylist())], pa.string())
+    numbers = F.explode(F.when(F.col("number") > 0, F.sequence(F.col("at"), F.col("at") + F.col("number") - 1)).otherwise(F.array(F.lit(None).cast("int"))))
+    anchor = F.when(F.col("around").isNotNull(), F.struct("at", "around"))
+    gone = repeated_spans(docs, key, text).select("key", numbers.alias("sentence"), anchor.alias("anchor")).groupBy("key").agg(
+        F.collect_set("sentence").alias("gone"), F.collect_list("anchor").alias("anchors"))
 
-    @F.arrow_udf("string")
-    def cut_text(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        return cut_all(texts, numbers)
+    @F.arrow_udf("text string, number int")
+    def cut_text(texts: pa.Array, gone: pa.Array, at: pa.Array, around: pa.Array) -> pa.Array:
+        rows = [cut(t.as_py(), g.as_py(), a.as_py(), w.as_py()) if len(g) or len(a) else ("", 0) for t, g, a, w in zip(texts, gone, at, around)]
+        return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32())], names=["text", "number"])
 
     joined = docs.alias("d").join(gone.alias("g"), F.col(f"d.{key}") == F.col("g.key"), "left")
     hit = F.col("g.gone").isNotNull() & F.col(f"d.{text}").isNotNull()
     # texts without a repeat stay in the JVM: the function sees null for them
-    new = cut_text(F.when(hit, F.col(f"d.{text}")).otherwise(""), F.coalesce("g.gone", F.array().cast("array<int>")))
-    return joined.select(*(F.when(hit, new).otherwise(F.col(f"d.{c}")).alias(c) if c == text else F.col(f"d.`{c}`") for c in docs.columns),
-                         F.coalesce(F.size("g.gone"), F.lit(0)).alias(removed))
+    new = cut_text(F.when(hit, F.col(f"d.{text}")).otherwise(""), F.when(hit, F.col("g.gone")).otherwise(F.array().cast("array<int>")),
+                   F.when(hit, F.col("g.anchors.at")).otherwise(F.array().cast("array<int>")),
+                   F.when(hit, F.col("g.anchors.around")).otherwise(F.array().cast("array<binary>")))
+    found = joined.select(F.struct(*(F.col(f"d.`{c}`") for c in docs.columns)).alias("row"), new.alias("new"))
+    changed = F.col("new.number") > 0
+    return found.select(*(F.when(changed, F.col("new.text")).otherwise(F.col(f"row.`{c}`")).alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns),
+                        F.col("new.number").alias(removed))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,24 @@ def test_one_long_sentence_is_a_passage(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     out = {r["doc_id"]: r["text"] for r in passages.without_repeats(docs).collect()}
     assert out == {0: texts[0], 1: texts[1].replace(shared + " ", ""), 2: texts[2].replace(shared + " ", "")}
+
+
+def test_passages_within_sentences(spark):
+    rng = random.Random(4)
+    words = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    # two sentences of 26 words, one piece without a sentence end, a long passage, and one that is too short to go
+    shared = [f"{words(26)}. {words(26)}", words(51), f"{words(30)}. {words(90)}! {words(40)}", f"{words(20)}. {words(20)}"]
+    texts, left = [], []
+    for i in range(12):
+        before, after = f"{words(30)}. {words(7)}", f"{words(8)}. {words(30)}."
+        texts.append(f"{before} {shared[i % 4]} {after}")
+        left.append(texts[i] if i < 4 or i % 4 == 3 else f"{before} {after}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r["doc_id"]: r for r in passages.without_repeats(docs).collect()}
+    assert [out[i]["text"] for i in range(12)] == left
+    assert [out[i]["removed_sentences"] > 0 for i in range(12)] == [a != b for a, b in zip(texts, left)]
+
+
+def test_words_repeated_over_and_over(spark):
+    docs = spark.createDataFrame([(1, "a b " * 500)], "doc_id long, text string")
+    assert passages.without_repeats(docs).first()["text"].startswith("a b")
