@@ -3,6 +3,8 @@
 Every element gets the number of its characters per tag, lowered where much of it is link text. The element whose
 children's densities sum up highest holds the main text. The least density on its path to the body is the threshold
 at which other parts of the page belong to the text too.
+
+Page furniture is left out before that, but never an element that holds the article or most of the page's plain text.
 """
 
 from __future__ import annotations
@@ -41,11 +43,11 @@ KEPT = {"html", "body", "main"}
 class Element:
     """One element with the counts of its whole subtree; ``parts`` holds text and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "gone", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "gone", "own", "plain", "chars", "tags", "link_chars", "link_tags", "density")
 
     def __init__(self, tag: str, parent: Element | None, gone: bool = False):
         self.tag, self.parent, self.parts, self.gone = tag, parent, [], gone
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.own = self.plain = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
 
@@ -70,6 +72,28 @@ def close(node: Element, tags: set[str], scopes: set[str]) -> Element:
     return at.parent if at.parent and at.tag in tags else node
 
 
+def spare(every: list[Element]) -> None:
+    """Keep furniture that holds the largest article or most of the page's text outside links; the rest goes with all it holds."""
+    for node in reversed(every):
+        node.own = sum(len(" ".join(p.split())) for p in node.parts if isinstance(p, str))
+        node.plain = 0 if node.tag == "a" else node.plain + node.own
+        if node.parent:
+            node.parent.plain += node.plain
+    aside, article = set(), None
+    for node in every:
+        if node.tag in FURNITURE - {"form"} or id(node.parent) in aside:
+            aside.add(id(node))
+        elif node.tag in ("article", "main") and node.plain > (article.plain if article else 0):
+            article = node
+    holders = set()
+    while article:
+        holders.add(id(article))
+        article = article.parent
+    for node in every:
+        held = id(node) in holders or 2 * node.plain > every[0].plain
+        node.gone = (node.gone and not held) or (node.parent is not None and node.parent.gone)
+
+
 def parse(html: str) -> tuple[Element, list[Element]]:
     """The root and all elements, parents before children; furniture is marked ``gone``."""
     root = node = Element("html", None)
@@ -98,10 +122,11 @@ def parse(html: str) -> tuple[Element, list[Element]]:
                 node = close(node, SIBLINGS[tag], SCOPES)
             elif tag not in INLINE:
                 node = close(node, {"p"}, SCOPES | {"td", "li"})
-            child = Element(tag, node, node.gone or is_furniture(tag, attributes, node))
+            child = Element(tag, node, is_furniture(tag, attributes, node))
             node.parts.append(child)
             every.append(child)
             node = child
+    spare(every)
     return root, every
 
 
@@ -110,8 +135,7 @@ def weigh(every: list[Element]) -> None:
     for node in reversed(every):
         if node.gone:
             continue
-        own = sum(len(" ".join(p.split())) for p in node.parts if isinstance(p, str))
-        node.chars += own
+        node.chars += node.own
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
         if node.parent:

@@ -23,6 +23,19 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<article class='post category-social'>", "</article>"), ("<div class='content has-sidebar'>", "</div>"),
+    ("<form id=aspnet><div class='page no-ads'><article>", "</article></div></form>"), ("<div class='widget'><main>", "</main></div>")])
+def test_marked_wrappers_keep_the_article(start, end):
+    nav, ad = "<nav><a href=a>Home</a></nav>", "<div class='ad'>Buy now</div>"
+    assert main_text(f"<body>{nav}{start}{ad}<p>{LONG}</p><p>{LONG}</p>{end}<footer>x</footer></body>") == f"{LONG}\n{LONG}"
+
+
+def test_the_article_may_be_less_than_half_of_the_text():
+    others = "".join(f"<div class='comment'><p>{LONG}</p></div>" for _ in range(5))
+    assert main_text(f"<body><article class='post social'><p>{LONG}</p></article>{others}<aside><article>{LONG * 2}</article></aside></body>") == LONG
+
+
 def test_deep_and_broken_markup_ends():
     assert main_text("<div>" * 5000 + "x" + "</div>" * 10) == "x"
     main_text("<a href=\"" * 2000 + "<<<>>>" + "<p" * 2000)
