@@ -3,7 +3,8 @@
 Centroids are fitted on a bounded sample so that lists get about equal shares. Every vector is posted to its nearest
 list and, near a boundary, to the next ones too. A graph over the centroids, held in memory, finds the lists near a
 vector. A query reads the lists whose distance is within a ratio of its nearest; the ratio is calibrated on the sample
-for the recall wanted. Scores are then computed exactly on the original vectors.
+for the recall wanted. Where the nearest lists hold too few vectors, the ratio counts from the list that completes the
+answer. Scores are then computed exactly on the original vectors.
 """
 
 from __future__ import annotations
@@ -56,6 +57,8 @@ class Lists:
             links[i].add((i + 1) % number)
         self.links = [np.array(sorted(x - {i})) for i, x in enumerate(links)]
         self.ratio = 1.0
+        # vectors whose nearest list this is, so that none counts twice
+        self.sizes = np.zeros(number, np.int64)
 
     @staticmethod
     def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -85,6 +88,16 @@ class Lists:
     def posts(self, vector: np.ndarray) -> list[int]:
         return [node for _, node in self.near(vector, BOUNDARY)[:REPLICAS]]
 
+    def reads(self, vector: np.ndarray, nearest: int) -> list[int]:
+        """The lists a query reads; together they hold more than ``nearest`` different vectors if there are as many."""
+        found = [node for _, node in self.near(vector, self.ratio)]
+        if self.sizes[found[0]] > nearest:
+            return found
+        apart = np.sqrt(((self.centres - vector) ** 2).sum(1))
+        order = apart.argsort(kind="stable")
+        last = min(int(np.searchsorted(self.sizes[order].cumsum(), nearest, "right")), len(order) - 1)
+        return sorted({*found, *order[:last + 1].tolist(), *np.flatnonzero(apart <= self.ratio * apart[order[last]]).tolist()})
+
     def calibrate(self, sample: np.ndarray, queries: np.ndarray, vectors: np.ndarray, seed: int = 6) -> None:
         """Set the ratio at which sample queries would have met ``RECALL`` of their true neighbours' lists."""
         some = np.random.default_rng(seed).choice(len(sample), min(TRIALS, len(sample)), replace=False)
@@ -132,6 +145,16 @@ def search(vectors: DataFrame, is_query: str, nearest: int = NEAREST, key: str =
     lists = Lists(lifted(sample))
     flat = np.hstack([sample, np.zeros((len(sample), 1))])
     lists.calibrate(lifted(sample), flat, sample)
+    plain = spark.sparkContext.broadcast(lists)
+
+    def nearest_lists(batches):
+        for batch in batches:
+            if batch.num_rows:
+                own = [plain.value.posts(v)[0] for v in lifted(matrix(batch.column("v")))]
+                yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32())], names=["list"])
+
+    for r in rows.select("v").mapInArrow(nearest_lists, "list int").groupBy("list").agg(F.count("*").alias("n")).collect():
+        lists.sizes[r["list"]] = r["n"]
     index = spark.sparkContext.broadcast(lists)
     blocks = max(1, round(2 * facts["n"] / len(lists.centres) / BLOCK_ROWS))
 
@@ -147,7 +170,7 @@ def search(vectors: DataFrame, is_query: str, nearest: int = NEAREST, key: str =
                     continue
                 x = matrix(batch.column("v"))
                 x = np.hstack([x, np.zeros((len(x), 1))]) if ask else lifted(x)
-                found = [[n for _, n in index.value.near(v, index.value.ratio)] if ask else index.value.posts(v) for v in x]
+                found = [index.value.reads(v, nearest) if ask else index.value.posts(v) for v in x]
                 row = np.repeat(np.arange(len(x)), [len(f) for f in found])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).astype(np.int32)), *(c.take(pa.array(row)) for c in batch.columns)],
                                                  names=["list", "id", "v"])

@@ -40,6 +40,20 @@ def test_recall_scores_and_ties(spark):
     assert all(rows == sorted(rows, key=lambda r: (-r[2], r[1])) for rows in found.values())
 
 
+def test_small_groups_far_apart_get_full_answers(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SAMPLE", 5)
+    rng = np.random.default_rng(4)
+    x = np.repeat(rng.normal(size=(200, 8)), 5, axis=0)
+    x = x / np.linalg.norm(x, axis=1)[:, None] + 1e-4 * rng.normal(size=x.shape)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.search(frame, "vec_id % 20 = 0").collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    true = brute(list(range(1000)), x, range(0, 1000, 20))
+    assert all(len(found.get(q, ())) == 20 for q in true)
+    assert sum(len(found[q] & {i for i, _ in rows}) for q, rows in true.items()) >= 0.9 * 20 * len(true)
+
+
 def test_few_rows_and_empty_table(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 1.0]), (20, [2.0, 1.0])], "vec_id long, embedding array<float>")
     rows = neighbours.search(frame, "vec_id % 20 = 0").orderBy("query_id", "rank").collect()
