@@ -34,10 +34,10 @@ NUMBER_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 # Instant forms accepted by :func:`parse_instant`: (regular expression, datetime pattern).
 # Offsets are converted to UTC; forms without a zone are taken as UTC.
 INSTANT_FORMS = {
-    "date": (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "yyyy-M-d"),
-    "datetime": (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", "yyyy-M-d'T'HH:mm:ss"),
-    "datetime_offset": (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})",
-                        "yyyy-M-d'T'HH:mm:ssXXX"),
+    "date": (r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "yyyy-MM-dd"),
+    "datetime": (r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", "yyyy-MM-dd'T'HH:mm:ss"),
+    "datetime_offset": (r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})",
+                        "yyyy-MM-dd'T'HH:mm:ssXXX"),
     "month_day_year": (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "M/d/yyyy"),
     "year_month_day": (r"[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}", "yyyy/M/d"),
 }

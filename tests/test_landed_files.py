@@ -147,5 +147,5 @@ def test_conversion_manifest_and_silver(spark, files, tmp_path):
     assert manifest[("in/e/broken.xlsx", None)][0].startswith("failed: ")
     assert manifest[("in/b/empty.csv", None)][0].startswith("failed: ")
     assert manifest[("in/a/awkward.csv", None)] == ("normalized", 2, "awkward__country_month_year")
-    book = spark.read.parquet(f"{out}/silver/000001_book__country_month_year").collect()
-    assert [(r.source_sheet_name, r.hrp_status, r.country) for r in book] == [("HRP_1", "hrp", "Ithãna")]
+    book = conversion.silver_table(spark, out, "in/d/book.xlsx").collect()
+    assert [(r.source_sheet_name, r.hrp_status, r.country, r.year, r.unnamed_2) for r in book] == [("HRP_1", "hrp", "Ithãna", None, "2021")]
