@@ -79,8 +79,7 @@ def test_index_extends_on_both_sides():
             assert dict(zip(map(tuple, found.words.tolist()), found.count.tolist())) == plain
 
 
-def test_same_as_a_plain_count(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "SHARD_BYTES", 3000)
+def test_same_as_a_plain_count(spark):
     rows = made_rows(5, 400)
     docs = spark.createDataFrame([(t, l, 1, "x") for t, l in rows], "text string, lang string, a int, phrase string").repartition(5)
     for least, top in ((10, 2000), (3, 7), (1, 10 ** 6)):
