@@ -1,9 +1,10 @@
 """Profiling the Silver datasets: a file inventory, a column inventory, findings and a gate.
 
-Each dataset is profiled by one fused aggregate (row count, null counts and value
-classes of every column, year and date ranges, duplicate keys), so a dataset is read
-once however many statistics are asked for.  Key columns are inferred from the column
-names while the plan is built; no data is read to choose them.
+Each raw table is profiled by one fused aggregate (row count, null counts and value
+classes of every column, year and date ranges, duplicate keys), so it is read once however
+many statistics are asked for and however many datasets it holds.  Key columns are inferred
+from the column names while the plan is built; no data is read to choose them.  A table that
+cannot be read, be it from the start or halfway, becomes a finding and the others go on.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from ..operators.keys import duplicate_rows_expr
 from ..session import run_dir
 from ..sources.landed import KEY_CANDIDATES, LFS_SIGNATURE
 from ..sources.sinks import write_parquet
+from ..sources.tables import read_table
 from . import silver as s
 from .gates import gate_frame
 
@@ -32,12 +34,6 @@ def dataset_role(dataset: str) -> str:
     return METADATA if dataset in s.METADATA_DATASETS else FEATURE_CANDIDATE
 
 
-def dataset_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each Silver dataset classified as metadata or feature candidate."""
-    return spark.createDataFrame([(d, dataset_role(d)) for d in s.silver_datasets()],
-                                 "source_dataset string, dataset_role string")
-
-
 def infer_key_columns(columns: list[str]) -> dict[str, str | None]:
     """First candidate present per role, ignoring case and padding; the original spelling is returned."""
     normalized = {}
@@ -66,17 +62,20 @@ def value_class_sql(field: T.StructField) -> str:
             f"WHEN lower(trim({text})) IN ('true', 'false') THEN 'boolean' ELSE 'string' END")
 
 
-def profile(df: DataFrame, dataset: str) -> DataFrame:
-    """One row of statistics for a dataset, from a single aggregate (written as one SQL expression per part)."""
+def profile(df: DataFrame, datasets: list[str]) -> DataFrame:
+    """One row of statistics for each of the ``datasets`` a table holds, from a single aggregate (written as SQL)."""
     keys = infer_key_columns(df.columns)
     country, year, month, date = (keys["country_column"], keys["year_column"], keys["month_column"],
                                   keys["date_column"])
     fields = df.schema.fields
-    per_column = ", ".join(
-        f"named_struct('column_name', {lit_sql(f.name)}, "
-        f"'observed_dtypes', array_join(array_sort(collect_set({value_class_sql(f)})), '|'), "
-        f"'missing_count', count_if({name_sql(f.name)} IS NULL))" for f in fields)
-    aggs = [F.count(F.lit(1)).alias("row_count"), F.expr(f"array({per_column})").alias("columns")]
+
+    def per_column(classes, missing) -> Column:
+        return F.expr("array(" + ", ".join(
+            f"named_struct('column_name', {lit_sql(f.name)}, 'observed_dtypes', {classes(f)}, 'missing_count', {missing(f)})"
+            for f in fields) + ")")
+
+    counted = per_column(lambda f: f"array_join(array_sort(collect_set({value_class_sql(f)})), '|')", lambda f: f"count_if({name_sql(f.name)} IS NULL)")
+    aggs = [F.count(F.lit(1)).alias("row_count"), counted.alias("columns")]
     if year:
         aggs += [F.min(to_number(year)).alias("_ymin"), F.max(to_number(year)).alias("_ymax")]
     if date:
@@ -84,13 +83,16 @@ def profile(df: DataFrame, dataset: str) -> DataFrame:
     full_key = country and year and month
     if full_key:
         aggs.append(duplicate_rows_expr([f"`{country}`", f"`{year}`", f"`{month}`"]).alias("_dup"))
-    stats = df.agg(*aggs)
+    listed = df.sparkSession.createDataFrame([(d, s.silver_name(d), dataset_role(d)) for d in datasets],
+                                             "source_dataset string, file_name string, dataset_role string")
+    # a dataset without rows has no group of its own
+    stats = listed.join(df.groupBy("source_dataset").agg(*aggs), "source_dataset", "left")
+    empty = per_column(lambda f: "''", lambda f: "0L")
     return stats.select(
-        F.lit(s.silver_name(dataset)).alias("file_name"),
-        F.lit(dataset_role(dataset)).alias("dataset_role"),
+        "file_name", "dataset_role",
         F.lit(None).cast("long").alias("file_bytes"),
         F.lit("ok").alias("read_status"),
-        F.col("row_count").cast("long").alias("row_count"),
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
         F.lit(len(fields)).cast("long").alias("column_count"),
         F.lit(country).cast("string").alias("country_column"),
         F.lit(year).cast("string").alias("year_column"),
@@ -100,9 +102,9 @@ def profile(df: DataFrame, dataset: str) -> DataFrame:
         (F.col("_ymax") if year else F.lit(None)).cast("long").alias("maximum_year"),
         (F.col("_dmin") if date else F.lit(None)).cast("timestamp").alias("minimum_date"),
         (F.col("_dmax") if date else F.lit(None)).cast("timestamp").alias("maximum_date"),
-        (F.col("_dup") if full_key else F.lit(None)).cast("long").alias("duplicate_key_rows"),
-        ((F.col("_dup") == 0) if full_key else F.lit(None)).cast("boolean").alias("key_unique"),
-        "columns",
+        (F.coalesce("_dup", F.lit(0)) if full_key else F.lit(None)).cast("long").alias("duplicate_key_rows"),
+        ((F.coalesce("_dup", F.lit(0)) == 0) if full_key else F.lit(None)).cast("boolean").alias("key_unique"),
+        F.coalesce("columns", empty).alias("columns"),
     )
 
 
@@ -130,14 +132,31 @@ def unreadable(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
 
 def inventory_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One statistics row per Silver dataset (lazily unioned: one job for all), readable or not."""
-    parts = []
-    for dataset in s.silver_datasets():
+    """One statistics row per Silver dataset, readable or not.
+
+    All tables are profiled in one job. If one of them breaks while it is read, each is profiled by itself.
+    """
+    held: dict[str, list[str]] = {}
+    for source in s.SILVER_SOURCES:
+        held.setdefault(source.table, []).append(source.dataset)
+
+    def planned(tables: list[str]) -> DataFrame:
+        frames = [profile(s.SILVER_BY_DATASET[held[name][0]].build(read_table(spark, data_dir, name)), held[name]) for name in tables]
+        return reduce(lambda a, b: a.unionByName(b), frames)
+
+    def failed(tables: list[str]) -> list:
+        if len(tables) > 1:
+            return [row for name in tables for row in rows([name])]
+        return [row for dataset in held[tables[0]] for row in unreadable(spark, data_dir, dataset).collect()]
+
+    def rows(tables: list[str]) -> list:
         try:
-            parts.append(profile(s.silver(spark, data_dir, dataset), dataset))
+            return planned(tables).collect()
         except (PySparkException, Py4JJavaError):
-            parts.append(unreadable(spark, data_dir, dataset))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+            return failed(tables)
+
+    # one row per dataset, so that what follows reads no table again
+    return spark.createDataFrame(rows(list(held)), PROFILE_SCHEMA)
 
 
 def files_report(profiles: DataFrame) -> DataFrame:
