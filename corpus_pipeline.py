@@ -25,15 +25,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each near-duplicate group, the one with the smallest ``doc_id``; rows without an id stay.
 
-    Rows that share an id are told apart by their texts, so a text of its own stays when another row of its id is a copy.
+    Groups are of rows, so different texts under one id stay apart and each that is no copy is kept.
     """
     content = F.xxhash64("text")
-    rows = simhash.near_duplicates(docs.select("doc_id", "text", content.alias("_content")), carry=("_content",))
-    kept = (rows.where("doc_id = component").groupBy("component", "_content").agg(F.count("*").alias("_rows"))
-            .groupBy(F.col("component").alias("_id")).agg(F.min(F.struct("_content", "_rows")).alias("_first")))
-    this = (F.col("doc_id") == F.col("_id")) & (content == F.col("_first._content"))
+    numbered = docs.where("doc_id is not null").select(F.monotonically_increasing_id().alias("_row"), "doc_id", content.alias("_content"), "text")
+    rows = simhash.near_duplicates(numbered, key="_row", carry=("doc_id", "_content"))
+    kept = (rows.groupBy("component", "doc_id", "_content").agg(F.count("*").alias("_rows"))
+            .groupBy("component").agg(F.min(F.struct("doc_id", "_content", "_rows")).alias("_first")))
+    this = (F.col("doc_id") == F.col("_first.doc_id")) & (content == F.col("_first._content"))
     found = docs.join(kept.where("_first._rows = 1"), this, "left_semi")
-    repeated = docs.join(kept.where("_first._rows > 1"), this, "left_semi").dropDuplicates(["doc_id"])
+    repeated = docs.join(kept.where("_first._rows > 1"), this, "left_semi").dropDuplicates(["doc_id", "text"])
     return found.union(repeated).union(docs.where("doc_id is null"))
 
 
