@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import LOWER_ASCII, Words, small_batches, steps, strings, table
+from .text import LOWER_ASCII, Words, small_batches, steps, stored, strings, table
+from .tokens import KeyFilter
 
 SENTENCES = 2
 WORDS = 20
@@ -91,58 +92,69 @@ def sides(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     return padded[at[:, None] + np.concatenate([WINDOW - 1 - step, WINDOW + GRAM + step])]
 
 
+def span_rows(texts: pa.Array, known: KeyFilter | None = None) -> tuple[np.ndarray, ...]:
+    """(text, hash, place, number of sentences) of all spans and anchors, or of those whose hash is ``known``."""
+    found = [(i, *span) for i, t in enumerate(texts.to_pylist()) for span in spans(sentences(t))]
+    row, value, at, number = (np.array(x) for x in zip(*found)) if found else (np.zeros(0),) * 4
+    anchor_row, anchor, word = anchors(texts)
+    row, value = np.concatenate([row, anchor_row]).astype(np.int64), np.concatenate([value.astype(np.uint64), anchor])
+    at, number = np.concatenate([at, word]).astype(np.int32), np.append(number, np.zeros(len(word))).astype(np.int32)
+    kept = known.among(value) if known else slice(None)
+    return row[kept], value[kept], at[kept], number[kept]
+
+
+def anchor_sides(texts: pa.Array, row: np.ndarray, at: np.ndarray, number: np.ndarray) -> pa.Array:
+    """The ``sides`` of the anchors among spans, null for the others."""
+    words, doc = marks(texts)
+    edges = np.searchsorted(doc, np.arange(len(texts) + 1))
+    out = [None] * len(row)
+    for i in np.flatnonzero(number == 0).tolist():
+        first, end = edges[row[i]], edges[row[i] + 1]
+        near = max(first, first + at[i] - WINDOW)
+        out[i] = sides(words[near:min(end, first + at[i] + GRAM + WINDOW)], np.array([first + at[i] - near])).tobytes()
+    return pa.array(out, pa.binary())
+
+
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Spans that stood earlier: ``key``, the first sentence ``at`` and the ``number`` of sentences.
+    """Spans that stood earlier: ``key`` and ``content`` of their text, the first sentence ``at`` and the ``number`` of sentences.
 
-    For anchors the number is 0, ``at`` is a word, and ``around`` holds the ``sides`` of the first copy.
+    For anchors the number is 0, ``at`` is a word, and ``around`` holds the ``sides`` of the first copy. Texts are read
+    three times: to count hashes, to find the first place of those that repeat, and to find the later ones.
     """
     kind = docs.schema[key].dataType.simpleString()
+    texts = docs.where(F.col(f"`{key}`").isNotNull() & (F.length(f"`{text}`") > 0)).select(
+        F.col(f"`{key}`").alias("key"), F.xxhash64(f"`{text}`").alias("content"), F.col(f"`{text}`").alias("text"))
+    small_batches(docs.sparkSession)
 
-    def hashed(batches):
+    def counted(batches):
         for batch in steps(batches, "text"):
-            texts = strings(batch.column("text"))
-            found = [(i, *span) for i, t in enumerate(texts.to_pylist()) for span in spans(sentences(t))]
-            row, value, at, number = zip(*found) if found else ((), (), (), ())
-            anchor_row, anchor, word = anchors(texts)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(np.concatenate([np.array(row, np.int64), anchor_row]))),
-                 pa.array(np.concatenate([np.array(value, np.uint64), anchor]).view(np.int64)),
-                 pa.array(np.concatenate([np.array(at, np.int32), word.astype(np.int32)])),
-                 pa.array(np.concatenate([np.array(number, np.int32), np.zeros(len(word), np.int32)]))], names=["key", "span", "at", "number"])
-
-    def surrounded(batches):
-        for batch in batches:
-            asked = batch.filter(pc.is_valid(batch.column("asked")))
-            for text, places in zip(asked.column("text"), asked.column("asked")):
-                words, _ = marks(strings(pa.array([text.as_py()], pa.string())))
-                places = pa.RecordBatch.from_struct_array(places.values)
-                # rows that repeat a key may be shorter than the one the anchor stands in
-                places = places.filter(pa.array(np.asarray(places.column("at")) + GRAM <= len(words)))
-                around = sides(words, np.asarray(places.column("at")).astype(np.int64))
-                yield pa.RecordBatch.from_arrays([*places.columns, pa.array([a.tobytes() for a in around], pa.binary())],
-                                                 names=["span", "key", "at", "parts", "around"])
+            value, places = np.unique(span_rows(strings(batch.column("text")))[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(places)], names=["span", "places"])
+
+    repeated = stored(texts.select("text").mapInArrow(counted, "span long, places long")
+                      .groupBy("span").agg(F.sum("places").alias("places")).where("places > 1").select("span"))
+    known = KeyFilter(repeated, "span")
+
+    def located(with_sides: bool):
+        def run(batches):
+            for batch in steps(batches, "text"):
+                part = strings(batch.column("text"))
+                row, value, at, number = span_rows(part, known)
+                columns = [*(batch.column(c).take(pa.array(row)) for c in ("key", "content")), pa.array(value.view(np.int64)), pa.array(at), pa.array(number)]
+                around = [anchor_sides(part, row, at, number)] if with_sides else []
+                yield pa.RecordBatch.from_arrays(columns + around, names=["key", "content", "span", "at", "number", "around"][:len(columns + around)])
+
+        schema = f"key {kind}, content long, span long, at int, number int" + (", around binary" if with_sides else "")
+        return texts.mapInArrow(run, schema).withColumn("part", F.pmod(F.hash("key", "content", "at"), F.lit(PARTS)))
 
-    small_batches(docs.sparkSession)
-    rows = (docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInArrow(hashed, f"key {kind}, span long, at int, number int"))
-    rows = rows.withColumn("part", F.pmod(F.hash("key", "at"), F.lit(PARTS)))
     # the parts a span occurs in are the bits of one number, so its first place is sent to those alone
-    first = (rows.groupBy("span").agg(F.min(F.struct("key", "at", "number")).alias("first"), F.count("*").alias("places"),
-                                      F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
-             .where("places > 1"))
-    first = first.select("span", F.col("first.key").alias("key"), F.col("first.at").alias("at"), F.col("first.number").alias("number"), "parts")
-    asked = first.where("number = 0").groupBy(F.col("key").alias("asked_key")).agg(
-        F.collect_list(F.struct("span", "key", "at", "parts")).alias("asked"))
-    # joined like the texts to be cut, so that both can read the same exchange; texts not asked for stay in the JVM
-    around = (docs.join(asked, F.col(key) == F.col("asked_key"), "left")
-              .select(F.when(F.col("asked").isNotNull(), F.col(text)).alias("text"), "asked")
-              .mapInArrow(surrounded, f"span long, key {kind}, at int, parts long, around binary"))
-    whole = first.where("number > 0").select("span", "key", "at", "parts", F.lit(None).cast("binary").alias("around"))
-    places = whole.union(around).select(
-        "span", F.struct("key", "at").alias("first"), "around",
-        F.explode(F.expr(f"filter(sequence(0, {PARTS - 1}), i -> getbit(parts, i) = 1)")).alias("part"))
-    return (rows.join(places, ["span", "part"]).where(F.struct("key", "at") != F.col("first"))
-            .select("key", "at", "number", "around"))
+    place = F.struct("key", "content", "at")
+    first = stored(located(True).groupBy("span").agg(F.min(F.struct("key", "content", "at", "number", "around")).alias("first"), F.count("*").alias("places"),
+                                                     F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
+                   .where("places > 1").select("span", "first", "parts"))
+    sent = first.select("span", F.struct("first.key", "first.content", "first.at").alias("first"), F.col("first.around").alias("around"),
+                        F.explode(F.expr(f"filter(sequence(0, {PARTS - 1}), i -> getbit(parts, i) = 1)")).alias("part"))
+    return located(False).join(sent, ["span", "part"]).where(place != F.col("first")).select("key", "content", "at", "number", "around")
 
 
 def cut(text: str, gone: list[int], at: list[int] = (), around: list[bytes] = ()) -> tuple[str, int]:
@@ -176,12 +188,12 @@ def cut(text: str, gone: list[int], at: list[int] = (), around: list[bytes] = ()
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", removed: str = "removed_sentences") -> DataFrame:
     """All rows and columns of ``docs``, with repeated passages cut from the text, and the number of sentences cut or shortened.
 
-    Null and empty texts and rows with a null key stay as they are. Keys are taken as unique: rows that repeat a key
-    are seen as one document and lose the same sentences. An empty table stays empty.
+    Null and empty texts and rows with a null key stay as they are. Different texts under one key are documents of their
+    own; rows equal in key and text are one document and come out alike. An empty table stays empty.
     """
     numbers = F.explode(F.when(F.col("number") > 0, F.sequence(F.col("at"), F.col("at") + F.col("number") - 1)).otherwise(F.array(F.lit(None).cast("int"))))
     anchor = F.when(F.col("around").isNotNull(), F.struct("at", "around"))
-    gone = repeated_spans(docs, key, text).select("key", numbers.alias("sentence"), anchor.alias("anchor")).groupBy("key").agg(
+    gone = repeated_spans(docs, key, text).select("key", "content", numbers.alias("sentence"), anchor.alias("anchor")).groupBy("key", "content").agg(
         F.collect_set("sentence").alias("gone"), F.collect_list("anchor").alias("anchors"))
 
     @F.arrow_udf("text string, number int")
@@ -189,14 +201,15 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", re
         rows = [cut(t.as_py(), g.as_py(), a.as_py(), w.as_py()) if len(g) or len(a) else ("", 0) for t, g, a, w in zip(texts, gone, at, around)]
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32())], names=["text", "number"])
 
-    joined = docs.alias("d").join(gone.alias("g"), F.col(f"d.{key}") == F.col("g.key"), "left")
-    hit = F.col("g.gone").isNotNull() & F.col(f"d.{text}").isNotNull()
-    # texts without a repeat stay in the JVM: the function sees null for them
-    new = cut_text(F.when(hit, F.col(f"d.{text}")).otherwise(""), F.when(hit, F.col("g.gone")).otherwise(F.array().cast("array<int>")),
-                   F.when(hit, F.col("g.anchors.at")).otherwise(F.array().cast("array<int>")),
-                   F.when(hit, F.col("g.anchors.around")).otherwise(F.array().cast("array<binary>")))
-    found = joined.select(F.struct(*(F.col(f"d.`{c}`") for c in docs.columns)).alias("row"), new.alias("new"))
-    changed = F.col("new.number") > 0
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    own = F.col(f"row.`{text}`")
+    joined = rows.join(gone, (F.col(f"row.`{key}`") == F.col("key")) & (F.xxhash64(own) == F.col("content")), "left")
+    hit = F.col("gone").isNotNull() & own.isNotNull()
+    # texts without a repeat stay in the JVM: the function sees empty ones for them
+    new = cut_text(F.when(hit, own).otherwise(""), F.when(hit, F.col("gone")).otherwise(F.array().cast("array<int>")),
+                   F.when(hit, F.col("anchors.at")).otherwise(F.array().cast("array<int>")),
+                   F.when(hit, F.col("anchors.around")).otherwise(F.array().cast("array<binary>")))
+    found, changed = joined.select("row", new.alias("new")), F.col("new.number") > 0
     return found.select(*(F.when(changed, F.col("new.text")).otherwise(F.col(f"row.`{c}`")).alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns),
                         F.col("new.number").alias(removed))
 

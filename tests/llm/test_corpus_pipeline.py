@@ -58,3 +58,12 @@ def test_rows_that_share_an_id(spark):
     left = [tuple(r) for r in pipeline.keep_one_of_each_group(spark, docs, "").collect()]
     # the other text's group has its own smallest id, 2
     assert sorted(left, key=str) == sorted({*rows} - {(2, one, "a")}, key=str)
+
+
+def test_texts_of_their_own_under_one_id(spark):
+    rng = random.Random(10)
+    one, other, third = (prose(rng, 20) for _ in range(3))
+    rows = [(1, one), (1, other), (2, third), (2, third), (3, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, left)) == sorted([(1, one), (1, other), (2, third)])

@@ -67,3 +67,37 @@ def test_passages_within_sentences(spark):
 def test_words_repeated_over_and_over(spark):
     docs = spark.createDataFrame([(1, "a b " * 500)], "doc_id long, text string")
     assert passages.without_repeats(docs).first()["text"].startswith("a b")
+
+
+def test_different_texts_under_one_id_stay(spark):
+    rng = random.Random(5)
+    passage = " ".join(sentence(rng, 15) for _ in range(4))
+    own = [" ".join(sentence(rng, 12) for _ in range(6)) for _ in range(3)]
+    # the second row of id 7 shares its id, not its text, with one that repeats an earlier passage
+    rows = [(1, f"{passage} {own[0]}", 0, "x"), (7, f"{passage} {own[1]}", 1, "x"), (7, own[2], 2, "x"), (7, own[2], 3, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, asked int, content string")
+    out = {r["asked"]: r["text"] for r in passages.without_repeats(docs).collect()}
+    assert out == {0: rows[0][1], 1: own[1], 2: own[2], 3: own[2]}
+
+
+def plain_sentence_cuts(texts):
+    """Sentences in runs of two or more, 20 words or more, that stood earlier; by comparing all runs."""
+    seen, gone = {}, {i: set() for i in range(len(texts))}
+    for i, text in enumerate(texts):
+        parts = [p.lower().split() for p in passages.sentences(text)]
+        for first in range(len(parts)):
+            end = next((e for e in range(first + 2, len(parts) + 1) if sum(map(len, parts[first:e])) >= 20), None)
+            if end and seen.setdefault(" ".join(sum(parts[first:end], [])), (i, first)) != (i, first):
+                gone[i] |= set(range(first, end))
+    return gone
+
+
+def test_sentence_spans_as_by_comparing_all(spark):
+    rng = random.Random(6)
+    pool = [sentence(rng, rng.choice([8, 11, 14])) for _ in range(12)]
+    texts = [" ".join(rng.choice(pool) if rng.random() < 0.6 else sentence(rng, 10) for _ in range(7)) for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {i: set() for i in range(len(texts))}
+    for r in passages.repeated_spans(docs).where("number > 0").collect():
+        found[r["key"]] |= set(range(r["at"], r["at"] + r["number"]))
+    assert found == plain_sentence_cuts(texts) and any(found.values())
