@@ -66,9 +66,8 @@ def marks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[words.codes], words.doc
 
 
-def anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, hash, first word) of the anchors of all texts."""
-    words, doc = marks(texts)
+def anchors(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, hash, first word) of the anchors of all texts, from the ``marks`` of their words."""
     starts = len(words) - RUN + 1
     if starts < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -85,36 +84,29 @@ def anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[new], span[new], at[new]
 
 
-def sides(words: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Per anchor, short hashes of the ``WINDOW`` words before it, nearest first, and after it; 0 beyond the text."""
-    padded = np.pad((words & np.uint64(0xFFFFFFFF)).astype(np.uint32) | np.uint32(1), WINDOW)
+def sides(words: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Per anchor, short hashes of the ``WINDOW`` words before it, nearest first, and after it; 0 beyond the text.
+
+    Two different words look alike once in 65,536 cases, and a cut then takes one word more.
+    """
+    short = np.maximum(words & np.uint64(0xFFFF), np.uint64(1)).astype(np.uint16)
     step = np.arange(WINDOW)
-    return padded[at[:, None] + np.concatenate([WINDOW - 1 - step, WINDOW + GRAM + step])]
+    near = at[:, None] + np.concatenate([-1 - step, GRAM + step])
+    inside = near.clip(0, max(0, len(words) - 1))
+    return np.where((inside == near) & (doc[inside] == doc[at][:, None]), short[inside], np.uint16(0))
 
 
-def span_rows(texts: pa.Array, known: KeyFilter | None = None) -> tuple[np.ndarray, ...]:
+def span_rows(texts: pa.Array, words: np.ndarray, doc: np.ndarray, known: KeyFilter | None = None) -> tuple[np.ndarray, ...]:
     """(text, hash, place, number of sentences) of all spans and anchors, or of those whose hash is ``known``."""
     found = [(i, *span) for i, t in enumerate(texts.to_pylist()) for span in spans(sentences(t))]
     row, value, at, number = (np.array(x) for x in zip(*found)) if found else (np.zeros(0),) * 4
-    anchor_row, anchor, word = anchors(texts)
+    anchor_row, anchor, word = anchors(words, doc)
     row, value = np.concatenate([row, anchor_row]).astype(np.int64), np.concatenate([value.astype(np.uint64), anchor])
     at, number = np.concatenate([at, word]).astype(np.int32), np.append(number, np.zeros(len(word))).astype(np.int32)
     kept = known.among(value) if known else slice(None)
     return row[kept], value[kept], at[kept], number[kept]
 
 
-def anchor_sides(texts: pa.Array, row: np.ndarray, at: np.ndarray, number: np.ndarray) -> pa.Array:
-    """The ``sides`` of the anchors among spans, null for the others."""
-    words, doc = marks(texts)
-    edges = np.searchsorted(doc, np.arange(len(texts) + 1))
-    out = [None] * len(row)
-    for i in np.flatnonzero(number == 0).tolist():
-        first, end = edges[row[i]], edges[row[i] + 1]
-        near = max(first, first + at[i] - WINDOW)
-        out[i] = sides(words[near:min(end, first + at[i] + GRAM + WINDOW)], np.array([first + at[i] - near])).tobytes()
-    return pa.array(out, pa.binary())
-
-
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Spans that stood earlier: ``key`` and ``content`` of their text, the first sentence ``at`` and the ``number`` of sentences.
 
@@ -128,7 +120,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def counted(batches):
         for batch in steps(batches, "text"):
-            value, places = np.unique(span_rows(strings(batch.column("text")))[1], return_counts=True)
+            texts = strings(batch.column("text"))
+            value, places = np.unique(span_rows(texts, *marks(texts))[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(places)], names=["span", "places"])
 
     repeated = stored(texts.select("text").mapInArrow(counted, "span long, places long")
@@ -139,10 +132,16 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         def run(batches):
             for batch in steps(batches, "text"):
                 part = strings(batch.column("text"))
-                row, value, at, number = span_rows(part, known)
-                columns = [*(batch.column(c).take(pa.array(row)) for c in ("key", "content")), pa.array(value.view(np.int64)), pa.array(at), pa.array(number)]
-                around = [anchor_sides(part, row, at, number)] if with_sides else []
-                yield pa.RecordBatch.from_arrays(columns + around, names=["key", "content", "span", "at", "number", "around"][:len(columns + around)])
+                words, doc = marks(part)
+                row, value, at, number = span_rows(part, words, doc, known)
+                columns = {**{c: batch.column(c).take(pa.array(row)) for c in ("key", "content")},
+                           "span": pa.array(value.view(np.int64)), "at": pa.array(at), "number": pa.array(number)}
+                if with_sides:
+                    anchor = np.flatnonzero(number == 0)
+                    near = np.ascontiguousarray(sides(words, doc, np.searchsorted(doc, row[anchor]) + at[anchor]))
+                    near = pa.Array.from_buffers(pa.binary(4 * WINDOW), len(anchor), [None, pa.py_buffer(near)]).cast(pa.binary())
+                    columns["around"] = near.take(pa.array(np.cumsum(number == 0) - 1, mask=number > 0))
+                yield pa.RecordBatch.from_pydict(columns)
 
         schema = f"key {kind}, content long, span long, at int, number int" + (", around binary" if with_sides else "")
         return texts.mapInArrow(run, schema).withColumn("part", F.pmod(F.hash("key", "content", "at"), F.lit(PARTS)))
@@ -163,11 +162,11 @@ def cut(text: str, gone: list[int], at: list[int] = (), around: list[bytes] = ()
     sentence = np.searchsorted(np.cumsum([len(s) for s in sentences(text)]), places[:, 0], "right")
     out = np.isin(sentence, gone)
     if len(at):
-        words, _ = marks(strings(pa.array([text])))
+        words, doc = marks(strings(pa.array([text])))
         known = np.array(at, np.int64) + GRAM <= len(words)
         at = np.array(at, np.int64)[known]
-        there = np.frombuffer(b"".join(around), np.uint32).reshape(-1, 2, WINDOW)[known]
-        here = sides(words, at).reshape(-1, 2, WINDOW)
+        there = np.frombuffer(b"".join(around), np.uint16).reshape(-1, 2, WINDOW)[known]
+        here = sides(words, doc, at).reshape(-1, 2, WINDOW)
         before, after = np.cumprod((here == there) & (here > 0), axis=2).sum(2).T
         for start, end in zip(at - before, at + GRAM + after):
             if end - start >= RUN:
