@@ -16,11 +16,10 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import LOWER_ASCII, Words, small_batches, steps, stored, strings, table
+from .text import LOWER_ASCII, Words, lower_ascii, small_batches, steps, stored, strings, table
 from .tokens import KeyFilter
 
 SENTENCES = 2
@@ -61,11 +60,29 @@ def marks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in lower case, and the text it stands in."""
     from xxhash import xxh64_intdigest
 
-    words = Words(pc.ascii_lower(texts))
+    words = Words(lower_ascii(texts))
     hashes = np.fromiter(map(xxh64_intdigest, words.distinct.cast(pa.large_binary()).to_pylist()), np.uint64, len(words.distinct))
     return hashes[words.codes], words.doc
 
 
+def least_places(values: np.ndarray, window: int) -> np.ndarray:
+    """For every run of ``window`` (up to 64) values, the place of its least one.
+
+    The last six bits of a value give way to those of its place. Each run is the end of one block and the start of the
+    next, whose least values so far are known from both sides.
+    """
+    place = np.arange(len(values), dtype=np.uint64)
+    low = np.uint64(63)
+    keys = np.full(-(-len(values) // window) * window, np.iinfo(np.uint64).max)
+    keys[:len(values)] = values & ~low | place & low
+    blocks = keys.reshape(-1, window)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    runs = len(values) - window + 1
+    least = np.minimum(behind[:runs], ahead[window - 1:window - 1 + runs])
+    return (place[:runs] + ((least - place[:runs]) & low)).astype(np.int64)
+
+
 def anchors(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, hash, first word) of the anchors of all texts, from the ``marks`` of their words."""
     starts = len(words) - RUN + 1
@@ -74,7 +91,7 @@ def anchors(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     grams = np.zeros(len(words) - GRAM + 1, np.uint64)
     for i in range(GRAM):
         grams = grams * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(grams)]
-    least = np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(1) + np.arange(starts)
+    least = least_places(grams, WINDOW)
     chosen = np.unique(least[doc[:starts] == doc[RUN - 1:]])
     text, span = doc[chosen], grams[chosen]
     at = chosen - np.searchsorted(doc, text)
@@ -200,9 +217,19 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", re
         rows = [cut(t.as_py(), g.as_py(), a.as_py(), w.as_py()) if len(g) or len(a) else ("", 0) for t, g, a, w in zip(texts, gone, at, around)]
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32())], names=["text", "number"])
 
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    gone = stored(gone)
+    known = KeyFilter(gone.select("content").distinct(), "content")
+
+    @F.arrow_udf("boolean")
+    def touched(content: pa.Array) -> pa.Array:
+        return pa.array(known.among(np.asarray(content).view(np.uint64)))
+
     own = F.col(f"row.`{text}`")
-    joined = rows.join(gone, (F.col(f"row.`{key}`") == F.col("key")) & (F.xxhash64(own) == F.col("content")), "left")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).withColumn("touched", touched(F.xxhash64(own)))
+    # texts without a repeat are not sent anywhere
+    joined = (rows.where("touched").join(gone, (F.col(f"row.`{key}`") == F.col("key")) & (F.xxhash64(own) == F.col("content")), "left")
+              .select("row", "gone", "anchors")
+              .union(rows.where("not touched").select("row", *(F.lit(None).cast(gone.schema[c].dataType).alias(c) for c in ("gone", "anchors")))))
     hit = F.col("gone").isNotNull() & own.isNotNull()
     # texts without a repeat stay in the JVM: the function sees empty ones for them
     new = cut_text(F.when(hit, own).otherwise(""), F.when(hit, F.col("gone")).otherwise(F.array().cast("array<int>")),

@@ -47,6 +47,20 @@ def strings(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
+def lower_ascii(texts: pa.Array) -> pa.Array:
+    """Texts with A-Z in lower case.
+
+    Arrow's own function returns other rows' bytes for slices that were cast, so the bytes are mapped here.
+    """
+    texts = texts.cast(pa.large_binary())
+    if not len(texts):
+        return texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    letters = pa.py_buffer(data[offsets[0]:offsets[-1]].to_pybytes().translate(LOWER_ASCII) if data else b"")
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets - offsets[0]), letters])
+
+
 def steps(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``STEP_BYTES`` of text each."""
     for batch in batches:

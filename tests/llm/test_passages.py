@@ -4,9 +4,28 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from countrypanel.llm import passages
 
 
+def test_words_of_slices():
+    texts = pa.array([f"Ä{i} ß B{i}" for i in range(50)], pa.large_string())
+    whole, _ = passages.marks(texts)
+    for start in (1, 7, 49):
+        part, doc = passages.marks(texts[start:])
+        assert part.tolist() == whole[3 * start:].tolist() and doc.tolist() == [i for i in range(50 - start) for _ in range(3)]
+
+
+def test_least_places():
+    rng = np.random.default_rng(1)
+    for size in (26, 27, 60, 500):
+        values = rng.integers(0, 2 ** 63, size).astype(np.uint64) * np.uint64(2)
+        plain = np.lib.stride_tricks.sliding_window_view(values, 26).argmin(1) + np.arange(size - 25)
+        assert passages.least_places(values, 26).tolist() == plain.tolist()
+
+
 def sentence(rng, n):
     return " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n)).capitalize() + "."
 
