@@ -16,11 +16,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import LOWER_ASCII, Words, lower_ascii, small_batches, steps, stored, strings, table
-from .tokens import KeyFilter
+from .text import small_batches, steps, stored, strings, table
+from .tokens import MIX, KeyFilter, Tokens, byte_kinds
 
 SENTENCES = 2
 WORDS = 20
@@ -34,6 +35,9 @@ PARTS = 64
 SENTENCE = re.compile(r"[^\n]*?(?:[.!?。！？]+[\"'”’»)\]]*(?:\s+|$)|\n\s*|$)")
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# A word that ends a sentence, and white space, of which line ends part sentences.
+CLOSING = "[.!?。！？][\"'”’»)\\]]*$"
+KINDS = byte_kinds(b" \t\x0b\x0c\r", b"\n")
 
 
 def sentences(text: str) -> list[str]:
@@ -41,28 +45,39 @@ def sentences(text: str) -> list[str]:
     return [s for s in SENTENCE.findall(text) if s]
 
 
-def spans(parts: list[str], least: int = SENTENCES, words: int = WORDS, long: int = LONG) -> list[tuple[int, int, int]]:
-    """(hash, first sentence, number of sentences) of each run, on words in lower case joined by one space."""
-    from xxhash import xxh64_intdigest
-
-    split = [p.encode().translate(LOWER_ASCII).split() for p in parts]
-    # sentences without a word neither count nor carry a span
-    full = [i for i, s in enumerate(split) if s]
-    ends = np.cumsum([0, *(len(split[i]) for i in full)])
-    last = np.maximum(np.searchsorted(ends, ends[:-1] + words), np.arange(len(full)) + least)
-    joined = [b" ".join(split[i]) for i in full]
-    runs = [(xxh64_intdigest(b" ".join(joined[i:j])), full[i], full[j - 1] - full[i] + 1)
-            for i, j in enumerate(last.tolist()) if j <= len(full)]
-    return runs + [(xxh64_intdigest(joined[i]), full[i], 1) for i in np.flatnonzero(np.diff(ends) >= long).tolist()]
-
-
-def marks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in lower case, and the text it stands in."""
-    from xxhash import xxh64_intdigest
-
-    words = Words(lower_ascii(texts))
-    hashes = np.fromiter(map(xxh64_intdigest, words.distinct.cast(pa.large_binary()).to_pylist()), np.uint64, len(words.distinct))
-    return hashes[words.codes], words.doc
+class Marked:
+    """Word hashes of many texts with the text each word stands in, and where sentences end."""
+
+    def __init__(self, texts: pa.Array):
+        found = Tokens(texts, KINDS)
+        self.words, self.doc = found.hashes()[found.codes], found.doc
+        # a word ends a sentence by its own end, or if a line or the text ends after it
+        closing = np.asarray(pc.match_substring_regex(found.distinct.cast(pa.large_string()), CLOSING))
+        last = closing[found.codes]
+        last[np.flatnonzero(np.diff(found.piece))] = True
+        last[-1:] = True
+        self.ends = np.flatnonzero(last) + 1
+        self.edges = np.searchsorted(self.doc, np.arange(len(texts) + 1))
+
+
+def spans(marked: Marked, least: int = SENTENCES, words: int = WORDS, long: int = LONG) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, first word, number of words) of each run of sentences, on words in lower case; places count over all texts."""
+    ends = marked.ends
+    starts = np.append(0, ends[:-1]) if len(ends) else ends
+    # from each sentence on, the fewest that hold enough words and are enough sentences
+    last = np.maximum(np.searchsorted(ends, starts + words), np.arange(len(ends)) + least - 1)
+    inside = last < len(ends)
+    first, end = starts[inside], ends[last[inside]]
+    whole = marked.doc[first] == marked.doc[end - 1]
+    alone = ends - starts >= long
+    first, end = np.append(first[whole], starts[alone]), np.append(end[whole], ends[alone])
+    # hashes of all beginnings give that of every run
+    powers = np.cumprod(np.append(np.uint64(1), np.full(len(marked.words), MIX)), dtype=np.uint64)
+    begun = np.append(np.uint64(0), np.cumsum(marked.words * powers[:-1], dtype=np.uint64))
+    inverse = np.uint64(pow(int(MIX), -1, 1 << 64))
+    back = np.cumprod(np.append(np.uint64(1), np.full(len(marked.words), inverse)), dtype=np.uint64)
+    value = (begun[end] - begun[first]) * back[first] + (end - first).astype(np.uint64)
+    return value ^ value >> np.uint64(31), first, end - first
 
 
 def least_places(values: np.ndarray, window: int) -> np.ndarray:
@@ -83,22 +98,22 @@ def least_places(values: np.ndarray, window: int) -> np.ndarray:
     return (place[:runs] + ((least - place[:runs]) & low)).astype(np.int64)
 
 
-def anchors(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, hash, first word) of the anchors of all texts, from the ``marks`` of their words."""
+def anchors(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, first word) of the anchors of all texts, from the hash and the text of every word; places count over all texts."""
     starts = len(words) - RUN + 1
     if starts < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     grams = np.zeros(len(words) - GRAM + 1, np.uint64)
     for i in range(GRAM):
         grams = grams * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(grams)]
     least = least_places(grams, WINDOW)
     chosen = np.unique(least[doc[:starts] == doc[RUN - 1:]])
     text, span = doc[chosen], grams[chosen]
-    at = chosen - np.searchsorted(doc, text)
+    block = (chosen - np.searchsorted(doc, text)) // GRAM
     # where few words repeat over and over, one anchor in GRAM words is enough
-    new = np.ones(len(at), bool)
-    new[1:] = (span[1:] != span[:-1]) | (text[1:] != text[:-1]) | (at[1:] // GRAM != at[:-1] // GRAM)
-    return text[new], span[new], at[new]
+    new = np.ones(len(chosen), bool)
+    new[1:] = (span[1:] != span[:-1]) | (text[1:] != text[:-1]) | (block[1:] != block[:-1])
+    return span[new], chosen[new]
 
 
 def sides(words: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -113,21 +128,19 @@ def sides(words: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.where((inside == near) & (doc[inside] == doc[at][:, None]), short[inside], np.uint16(0))
 
 
-def span_rows(texts: pa.Array, words: np.ndarray, doc: np.ndarray, known: KeyFilter | None = None) -> tuple[np.ndarray, ...]:
-    """(text, hash, place, number of sentences) of all spans and anchors, or of those whose hash is ``known``."""
-    found = [(i, *span) for i, t in enumerate(texts.to_pylist()) for span in spans(sentences(t))]
-    row, value, at, number = (np.array(x) for x in zip(*found)) if found else (np.zeros(0),) * 4
-    anchor_row, anchor, word = anchors(words, doc)
-    row, value = np.concatenate([row, anchor_row]).astype(np.int64), np.concatenate([value.astype(np.uint64), anchor])
-    at, number = np.concatenate([at, word]).astype(np.int32), np.append(number, np.zeros(len(word))).astype(np.int32)
+def span_rows(marked: Marked, known: KeyFilter | None = None) -> tuple[np.ndarray, ...]:
+    """(hash, first word, number of words) of all spans and anchors, or of those whose hash is ``known``; 0 words for anchors."""
+    value, at, number = spans(marked)
+    anchor, word = anchors(marked.words, marked.doc)
+    value, at, number = np.append(value, anchor), np.append(at, word), np.append(number, np.zeros(len(word), np.int64))
     kept = known.among(value) if known else slice(None)
-    return row[kept], value[kept], at[kept], number[kept]
+    return value[kept], at[kept], number[kept]
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Spans that stood earlier: ``key`` and ``content`` of their text, the first sentence ``at`` and the ``number`` of sentences.
+    """Spans that stood earlier: ``key`` and ``content`` of their text, the first word ``at`` and the ``number`` of words.
 
-    For anchors the number is 0, ``at`` is a word, and ``around`` holds the ``sides`` of the first copy. Texts are read
+    For anchors the number is 0 and ``around`` holds the ``sides`` of the first copy. Texts are read
     three times: to count hashes, to find the first place of those that repeat, and to find the later ones.
     """
     kind = docs.schema[key].dataType.simpleString()
@@ -137,8 +150,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def counted(batches):
         for batch in steps(batches, "text"):
-            texts = strings(batch.column("text"))
-            value, places = np.unique(span_rows(texts, *marks(texts))[1], return_counts=True)
+            value, places = np.unique(span_rows(Marked(strings(batch.column("text"))))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(places)], names=["span", "places"])
 
     repeated = stored(texts.select("text").mapInArrow(counted, "span long, places long")
@@ -148,14 +160,14 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def located(with_sides: bool):
         def run(batches):
             for batch in steps(batches, "text"):
-                part = strings(batch.column("text"))
-                words, doc = marks(part)
-                row, value, at, number = span_rows(part, words, doc, known)
-                columns = {**{c: batch.column(c).take(pa.array(row)) for c in ("key", "content")},
-                           "span": pa.array(value.view(np.int64)), "at": pa.array(at), "number": pa.array(number)}
+                marked = Marked(strings(batch.column("text")))
+                value, at, number = span_rows(marked, known)
+                row = marked.doc[at]
+                columns = {**{c: batch.column(c).take(pa.array(row)) for c in ("key", "content")}, "span": pa.array(value.view(np.int64)),
+                           "at": pa.array((at - marked.edges[row]).astype(np.int32)), "number": pa.array(number.astype(np.int32))}
                 if with_sides:
                     anchor = np.flatnonzero(number == 0)
-                    near = np.ascontiguousarray(sides(words, doc, np.searchsorted(doc, row[anchor]) + at[anchor]))
+                    near = np.ascontiguousarray(sides(marked.words, marked.doc, at[anchor]))
                     near = pa.Array.from_buffers(pa.binary(4 * WINDOW), len(anchor), [None, pa.py_buffer(near)]).cast(pa.binary())
                     columns["around"] = near.take(pa.array(np.cumsum(number == 0) - 1, mask=number > 0))
                 yield pa.RecordBatch.from_pydict(columns)
@@ -165,25 +177,25 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     # the parts a span occurs in are the bits of one number, so its first place is sent to those alone
     place = F.struct("key", "content", "at")
-    first = stored(located(True).groupBy("span").agg(F.min(F.struct("key", "content", "at", "number", "around")).alias("first"), F.count("*").alias("places"),
-                                                     F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
-                   .where("places > 1").select("span", "first", "parts"))
+    first = stored(located(True).groupBy("span").agg(F.min(F.struct("key", "content", "at", "around")).alias("first"), F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts")))
     sent = first.select("span", F.struct("first.key", "first.content", "first.at").alias("first"), F.col("first.around").alias("around"),
                         F.explode(F.expr(f"filter(sequence(0, {PARTS - 1}), i -> getbit(parts, i) = 1)")).alias("part"))
     return located(False).join(sent, ["span", "part"]).where(place != F.col("first")).select("key", "content", "at", "number", "around")
 
 
-def cut(text: str, gone: list[int], at: list[int] = (), around: list[bytes] = ()) -> tuple[str, int]:
-    """The text without the sentences ``gone`` and what its anchors share with first copies; the number of sentences cut or shortened."""
+def cut(text: str, at: list[int], number: list[int], around: list[bytes | None]) -> tuple[str, int]:
+    """The text without the given spans and what its anchors share with first copies; the number of sentences cut or shortened."""
     places = np.array([m.span() for m in WORD.finditer(text)], np.int64).reshape(-1, 2)
     sentence = np.searchsorted(np.cumsum([len(s) for s in sentences(text)]), places[:, 0], "right")
-    out = np.isin(sentence, gone)
-    if len(at):
-        words, doc = marks(strings(pa.array([text])))
-        known = np.array(at, np.int64) + GRAM <= len(words)
-        at = np.array(at, np.int64)[known]
-        there = np.frombuffer(b"".join(around), np.uint16).reshape(-1, 2, WINDOW)[known]
-        here = sides(words, doc, at).reshape(-1, 2, WINDOW)
+    at, number = np.array(at, np.int64), np.array(number, np.int64)
+    change = np.zeros(len(places) + 1, np.int64)
+    np.add.at(change, at[number > 0], 1)
+    np.add.at(change, (at + number)[number > 0], -1)
+    out = np.cumsum(change)[:-1] > 0
+    if (number == 0).any():
+        marked, at = Marked(pa.array([text], pa.large_string())), at[number == 0]
+        there = np.frombuffer(b"".join(a for a in around if a is not None), np.uint16).reshape(-1, 2, WINDOW)
+        here = sides(marked.words, marked.doc, at).reshape(-1, 2, WINDOW)
         before, after = np.cumprod((here == there) & (here > 0), axis=2).sum(2).T
         for start, end in zip(at - before, at + GRAM + after):
             if end - start >= RUN:
@@ -207,14 +219,11 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", re
     Null and empty texts and rows with a null key stay as they are. Different texts under one key are documents of their
     own; rows equal in key and text are one document and come out alike. An empty table stays empty.
     """
-    numbers = F.explode(F.when(F.col("number") > 0, F.sequence(F.col("at"), F.col("at") + F.col("number") - 1)).otherwise(F.array(F.lit(None).cast("int"))))
-    anchor = F.when(F.col("around").isNotNull(), F.struct("at", "around"))
-    gone = repeated_spans(docs, key, text).select("key", "content", numbers.alias("sentence"), anchor.alias("anchor")).groupBy("key", "content").agg(
-        F.collect_set("sentence").alias("gone"), F.collect_list("anchor").alias("anchors"))
+    gone = repeated_spans(docs, key, text).groupBy("key", "content").agg(F.collect_list(F.struct("at", "number", "around")).alias("gone"))
 
     @F.arrow_udf("text string, number int")
-    def cut_text(texts: pa.Array, gone: pa.Array, at: pa.Array, around: pa.Array) -> pa.Array:
-        rows = [cut(t.as_py(), g.as_py(), a.as_py(), w.as_py()) if len(g) or len(a) else ("", 0) for t, g, a, w in zip(texts, gone, at, around)]
+    def cut_text(texts: pa.Array, at: pa.Array, number: pa.Array, around: pa.Array) -> pa.Array:
+        rows = [cut(t.as_py(), a.as_py(), n.as_py(), w.as_py()) if len(a) else ("", 0) for t, a, n, w in zip(texts, at, number, around)]
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32())], names=["text", "number"])
 
     gone = stored(gone)
@@ -228,13 +237,12 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", re
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).withColumn("touched", touched(F.xxhash64(own)))
     # texts without a repeat are not sent anywhere
     joined = (rows.where("touched").join(gone, (F.col(f"row.`{key}`") == F.col("key")) & (F.xxhash64(own) == F.col("content")), "left")
-              .select("row", "gone", "anchors")
-              .union(rows.where("not touched").select("row", *(F.lit(None).cast(gone.schema[c].dataType).alias(c) for c in ("gone", "anchors")))))
+              .select("row", "gone")
+              .union(rows.where("not touched").select("row", F.lit(None).cast(gone.schema["gone"].dataType).alias("gone"))))
     hit = F.col("gone").isNotNull() & own.isNotNull()
     # texts without a repeat stay in the JVM: the function sees empty ones for them
-    new = cut_text(F.when(hit, own).otherwise(""), F.when(hit, F.col("gone")).otherwise(F.array().cast("array<int>")),
-                   F.when(hit, F.col("anchors.at")).otherwise(F.array().cast("array<int>")),
-                   F.when(hit, F.col("anchors.around")).otherwise(F.array().cast("array<binary>")))
+    spans_of = (F.when(hit, F.col(f"gone.{c}")).otherwise(F.array().cast(f"array<{t}>")) for c, t in (("at", "int"), ("number", "int"), ("around", "binary")))
+    new = cut_text(F.when(hit, own).otherwise(""), *spans_of)
     found, changed = joined.select("row", new.alias("new")), F.col("new.number") > 0
     return found.select(*(F.when(changed, F.col("new.text")).otherwise(F.col(f"row.`{c}`")).alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns),
                         F.col("new.number").alias(removed))

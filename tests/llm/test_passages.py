@@ -12,10 +12,10 @@ from countrypanel.llm import passages
 
 def test_words_of_slices():
     texts = pa.array([f"Ä{i} ß B{i}" for i in range(50)], pa.large_string())
-    whole, _ = passages.marks(texts)
+    whole = passages.Marked(texts)
     for start in (1, 7, 49):
-        part, doc = passages.marks(texts[start:])
-        assert part.tolist() == whole[3 * start:].tolist() and doc.tolist() == [i for i in range(50 - start) for _ in range(3)]
+        part = passages.Marked(texts[start:])
+        assert part.words.tolist() == whole.words[3 * start:].tolist() and part.doc.tolist() == [i for i in range(50 - start) for _ in range(3)]
 
 
 def test_least_places():
@@ -100,14 +100,14 @@ def test_different_texts_under_one_id_stay(spark):
 
 
 def plain_sentence_cuts(texts):
-    """Sentences in runs of two or more, 20 words or more, that stood earlier; by comparing all runs."""
+    """Words in runs of two or more sentences, 20 words or more, that stood earlier; by comparing all runs."""
     seen, gone = {}, {i: set() for i in range(len(texts))}
     for i, text in enumerate(texts):
         parts = [p.lower().split() for p in passages.sentences(text)]
         for first in range(len(parts)):
             end = next((e for e in range(first + 2, len(parts) + 1) if sum(map(len, parts[first:e])) >= 20), None)
             if end and seen.setdefault(" ".join(sum(parts[first:end], [])), (i, first)) != (i, first):
-                gone[i] |= set(range(first, end))
+                gone[i] |= set(range(sum(map(len, parts[:first])), sum(map(len, parts[:end]))))
     return gone
 
 
