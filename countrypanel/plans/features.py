@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,35 +127,59 @@ def default_correlation_columns(table: DataFrame) -> list[str]:
     return [c for c in CORRELATION_COLUMNS if c in table.columns] + wri
 
 
+# What is added up of every pair of columns, over the rows where both are present.
+PAIR_SUMS = ["rows", "x", "y", "xx", "yy", "xy"]
+
+
+def pair_sums(values: np.ndarray) -> np.ndarray:
+    """The ``PAIR_SUMS`` and the least and greatest x of all pairs of columns; missing values are NaN."""
+    there = ~np.isnan(values)
+    known, filled = there.astype(float), np.where(there, values, 0.0)
+    x, xx = filled.T @ known, (filled * filled).T @ known
+    least, most = (np.array([edge(np.where(there, column[:, None], fill), axis=0, initial=fill) for column in np.where(there, values, fill).T])
+                   for edge, fill in ((np.min, np.inf), (np.max, -np.inf)))
+    return np.stack([known.T @ known, x, x.T, xx, xx.T, filled.T @ filled, least, most])
+
+
 def pairwise_correlations(table: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every unordered pair on rows where both are present.
 
-    Each row is expanded to its (pair, x, y) values and one grouped aggregation per pair
-    accumulates the co-moments (``regr_sxx``, ``regr_syy``, ``regr_sxy``); partial
-    aggregation leaves one row per pair and task before the shuffle.  Zero variance or
-    fewer than two rows give null.
+    Each task adds up its rows in one matrix of all columns by all columns; Spark merges the matrices, and only the last
+    one, as large as the number of pairs, reaches the driver.  A column that is the same in all rows of a pair, or fewer
+    than two rows, give null.  Values that are not finite count as missing.
     """
     from ..functions.parsing import name_sql
 
-    cols = sorted(columns)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    if not pairs:
-        return table.sparkSession.createDataFrame([], "column_a string, column_b string, n_rows bigint, correlation double")
-    entries = ", ".join(
-        f"named_struct('a', '{a}', 'b', '{b}', 'x', cast({name_sql(a)} as double), 'y', cast({name_sql(b)} as double))"
-        for a, b in pairs)
-    # Only the compared columns travel; they are spread over the cluster before the
-    # pair expansion, which multiplies rows by the number of pairs.  The input has one
-    # row per country-month key, so this shuffle is bounded by the panel, not the raw data.
-    narrow = table.select(*[F.col(name_sql(c)) for c in cols])
-    narrow = narrow.repartition(table.sparkSession.sparkContext.defaultParallelism)
-    values = narrow.select(F.explode(F.expr(f"array({entries})")).alias("p")).select("p.*")
-    stats = values.groupBy("a", "b").agg(
-        F.count_if(F.col("x").isNotNull() & F.col("y").isNotNull()).alias("n_rows"),
-        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
-    corr = F.when(F.col("n_rows") >= 2, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
-    return stats.select(F.col("a").alias("column_a"), F.col("b").alias("column_b"),
-                        F.col("n_rows").cast("long"), corr.alias("correlation"))
+    spark, cols = table.sparkSession, sorted(columns)
+    size, schema = len(cols), "column_a string, column_b string, n_rows bigint, correlation double"
+    if size < 2:
+        return spark.createDataFrame([], schema)
+    finite = [F.expr(f"nullif(nullif(nullif(cast({name_sql(c)} as double), double('NaN')), double('Infinity')), double('-Infinity'))").alias(f"c{i}")
+              for i, c in enumerate(cols)]
+    narrow = table.select(*finite)
+    # distances from the mean keep sums of squares exact; their shift changes no correlation
+    means = np.array([m or 0.0 for m in narrow.agg(*(F.avg(f"c{i}") for i in range(size))).first()])
+
+    def matrices(batches):
+        for batch in batches:
+            values = np.column_stack([np.asarray(c.to_numpy(zero_copy_only=False), float) for c in batch.columns]) - means
+            yield pa.RecordBatch.from_arrays([pa.array([pair_sums(values).ravel()], pa.list_(pa.float64()))], names=["sums"])
+
+    merged = (narrow.mapInArrow(matrices, "sums array<double>").select(F.posexplode("sums").alias("at", "value"))
+              .groupBy("at").agg(F.sum("value").alias("sum"), F.min("value").alias("least"), F.max("value").alias("most")).orderBy("at").toPandas())
+    if merged.empty:
+        return spark.createDataFrame([(a, b, 0, None) for i, a in enumerate(cols) for b in cols[i + 1:]], schema)
+    shape = (len(PAIR_SUMS) + 2, size, size)
+    rows, x, y, xx, yy, xy = merged["sum"].to_numpy().reshape(shape)[:len(PAIR_SUMS)]
+    same = merged["least"].to_numpy().reshape(shape)[-2] == merged["most"].to_numpy().reshape(shape)[-1]
+    out = []
+    for i, j in zip(*np.triu_indices(size, 1)):
+        n, value = int(rows[i, j]), None
+        if n >= 2 and not same[i, j] and not same[j, i]:
+            spread = (xx[i, j] - x[i, j] ** 2 / n) * (yy[i, j] - y[i, j] ** 2 / n)
+            value = float((xy[i, j] - x[i, j] * y[i, j] / n) / np.sqrt(spread)) if spread > 0 else None
+        out.append((cols[i], cols[j], n, value))
+    return spark.createDataFrame(out, schema)
 
 
 def numeric_correlations(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:

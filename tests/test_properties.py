@@ -156,3 +156,16 @@ def test_correlations_match_brute_force(spark, small):
             assert corr is None
         else:
             assert corr == pytest.approx(both[a].corr(both[b]), abs=1e-9)
+
+
+def test_correlations_of_missing_and_constant_columns(spark):
+    nan = float("nan")
+    rows = [(1.0, 2.0, 1e9 + 1, 5.0, None), (2.0, 4.0, 1e9 + 2, 5.0, None), (3.0, None, 1e9 + 3, 5.0, 1.0), (None, 1.0, nan, 6.0, None), (4.0, 7.0, 1e9 + 4, 5.0, None)]
+    frame = spark.createDataFrame(rows, "a double, b double, c double, d double, e double").repartition(3)
+    from countrypanel.plans import features
+
+    got = {(r.column_a, r.column_b): (r.n_rows, r.correlation) for r in features.pairwise_correlations(frame, ["e", "d", "c", "b", "a"]).collect()}
+    assert got[("a", "b")] == (3, pytest.approx(23 / 3 / (14 / 3 * 38 / 3) ** 0.5)) and got[("a", "c")] == (4, pytest.approx(1.0))
+    # d differs, but not where a is present
+    assert got[("a", "d")] == (4, None) and got[("a", "e")] == (1, None) and len(got) == 10
+    assert {r.n_rows for r in features.pairwise_correlations(frame.limit(0), ["a", "b"]).collect()} == {0}
