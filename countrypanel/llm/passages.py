@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import small_batches, steps, stored, strings, table
+from .text import small_batches, steps, strings, table, written
 from .tokens import MIX, KeyFilter, Tokens, byte_kinds
 
 SENTENCES = 2
@@ -153,8 +153,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             value, places = np.unique(span_rows(Marked(strings(batch.column("text"))))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(places)], names=["span", "places"])
 
-    repeated = stored(texts.select("text").mapInArrow(counted, "span long, places long")
-                      .groupBy("span").agg(F.sum("places").alias("places")).where("places > 1").select("span"))
+    repeated = written(texts.select("text").mapInArrow(counted, "span long, places long")
+                      .groupBy("span").agg(F.sum("places").alias("places")).where("places > 1").select("span"), "repeated_spans")
     known = KeyFilter(repeated, "span")
 
     def located(with_sides: bool):
@@ -177,7 +177,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     # the parts a span occurs in are the bits of one number, so its first place is sent to those alone
     place = F.struct("key", "content", "at")
-    first = stored(located(True).groupBy("span").agg(F.min(F.struct("key", "content", "at", "around")).alias("first"), F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts")))
+    first = written(located(True).groupBy("span").agg(F.min(F.struct("key", "content", "at", "around")).alias("first"), F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts")), "first_places")
     sent = first.select("span", F.struct("first.key", "first.content", "first.at").alias("first"), F.col("first.around").alias("around"),
                         F.explode(F.expr(f"filter(sequence(0, {PARTS - 1}), i -> getbit(parts, i) = 1)")).alias("part"))
     return located(False).join(sent, ["span", "part"]).where(place != F.col("first")).select("key", "content", "at", "number", "around")
@@ -226,7 +226,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", re
         rows = [cut(t.as_py(), a.as_py(), n.as_py(), w.as_py()) if len(a) else ("", 0) for t, a, n, w in zip(texts, at, number, around)]
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32())], names=["text", "number"])
 
-    gone = stored(gone)
+    gone = written(gone, "later_places")
     known = KeyFilter(gone.select("content").distinct(), "content")
 
     @F.arrow_udf("boolean")

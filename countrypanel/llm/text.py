@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from ..session import configure, shared_dir
+from ..session import configure, run_dir, shared_dir
 
 # Bytes of text that one vectorised step works on; a single longer text is still taken whole.
 STEP_BYTES = 4 << 20
@@ -37,6 +37,13 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame, job: str) -> DataFrame:
+    """The same rows from a Parquet table in a new folder of the shared folder; smaller on disk than a checkpoint."""
+    path = run_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def small_batches(spark: SparkSession) -> None:
     """Send at most as many rows at a time to Python as long texts allow in a worker's memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
