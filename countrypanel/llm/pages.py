@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 
 import pyarrow as pa
@@ -20,6 +22,10 @@ from pyspark.sql import functions as F
 from .text import table, with_measures
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S)
+#: The same without regard to quotes.
+PLAIN_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S)
+# How often tags with quotes that never close may be read to the page's end before quotes are ignored.
+REREADS = 8
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "select", "button", "object"}
@@ -51,27 +57,39 @@ class Element:
         self.density = 0.0
 
 
-def is_furniture(tag: str, attributes: str, inside: Element) -> bool:
+class Path:
+    """The open elements from the root down, and for each tag the depths at which it is open."""
+
+    def __init__(self, root: Element):
+        self.nodes, self.depths = [root], defaultdict(list)
+
+    def nearest(self, tags: Iterable[str]) -> int:
+        """Depth of the innermost open element of these tags, 0 if there is none."""
+        return max((self.depths[t][-1] for t in tags if self.depths[t]), default=0)
+
+    def open(self, node: Element) -> None:
+        self.depths[node.tag].append(len(self.nodes))
+        self.nodes.append(node)
+
+    def close(self, tags: set[str], scopes: set[str] = frozenset()) -> None:
+        """End the innermost element of ``tags`` with all it holds, unless one of ``scopes`` lies inside it."""
+        depth = self.nearest(tags)
+        if depth and depth >= self.nearest(scopes):
+            while len(self.nodes) > depth:
+                self.depths[self.nodes.pop().tag].pop()
+
+
+def is_furniture(tag: str, attributes: str, path: Path) -> bool:
     if tag in KEPT:
         return False
     if tag in FURNITURE:
         return True
     if tag == "header":
-        while inside and inside.tag not in ("article", "main"):
-            inside = inside.parent
-        return inside is None
+        return not path.nearest(("article", "main"))
     return "=" in attributes and any(w.lower() in MARKS for m in NAMED.finditer(attributes)
                                      for w in WORD.findall(m[1] or m[2] or m[3] or ""))
 
 
-def close(node: Element, tags: set[str], scopes: set[str]) -> Element:
-    """The element in which the nearest open one of ``tags`` lies, or the same element if there is none."""
-    at = node
-    while at.parent and at.tag not in tags and at.tag not in scopes:
-        at = at.parent
-    return at.parent if at.parent and at.tag in tags else node
-
-
 def spare(every: list[Element]) -> None:
     """Keep furniture that holds the largest article or most of the page's text outside links; the rest goes with all it holds."""
     for node in reversed(every):
@@ -95,37 +113,57 @@ def spare(every: list[Element]) -> None:
 
 
 def parse(html: str) -> tuple[Element, list[Element]]:
-    """The root and all elements, parents before children; furniture is marked ``gone``."""
-    root = node = Element("html", None)
-    every, at = [root], 0
+    """The root and all elements, parents before children; furniture is marked ``gone``.
+
+    Takes time in proportion to the page, also where tags are never closed or close nothing.
+    """
+    root = Element("html", None)
+    every, path, at = [root], Path(root), 0
+    # no tag ends after the last ">"
+    last, markup, reread, unclosed = html.rfind(">") + 1, MARKUP, 0, set()
     while at < len(html):
-        found = MARKUP.search(html, at)
-        text = html[at:found.start()] if found else html[at:]
+        found = markup.search(html, at, last) if at < last else None
+        text = html[at:found.start()] if found else html[at:].partition("<!--")[0]
         if text:
-            node.parts.append(unescape(text) if "&" in text else text)
+            path.nodes[-1].parts.append(unescape(text) if "&" in text else text)
         if not found:
             break
         at = found.end()
-        end, tag, attributes = found.group(1, 2, 3) if found[2] else found.group(4, 5, 6)
+        if found[0].startswith("<!--"):
+            if not found[0].endswith("-->"):
+                break
+            continue
+        groups = found.groups()
+        end, tag, attributes = groups[:3] if groups[1] else groups[-3:]
         if not tag:
             continue
+        if markup is MARKUP and not groups[1]:
+            reread += last - found.start()
+            if reread > REREADS * len(html):
+                markup = PLAIN_MARKUP
         tag = tag.lower()
         if end:
-            node = close(node, {tag}, set())
+            path.close({tag})
         elif tag in RAW:
-            stop = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
-            at = stop.end() if stop else len(html) if tag in ("script", "style") else at
+            stop = None if tag in unclosed else re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
+            if stop:
+                at = stop.end()
+            elif tag in ("script", "style"):
+                break
+            else:
+                unclosed.add(tag)
         elif tag in VOID:
-            node.parts.append(" " if tag in INLINE else Element(tag, node))
+            path.nodes[-1].parts.append(" " if tag in INLINE else Element(tag, path.nodes[-1]))
         elif tag not in ("html", "body"):
             if tag in SIBLINGS:
-                node = close(node, SIBLINGS[tag], SCOPES)
+                path.close(SIBLINGS[tag], SCOPES)
             elif tag not in INLINE:
-                node = close(node, {"p"}, SCOPES | {"td", "li"})
-            child = Element(tag, node, is_furniture(tag, attributes, node))
+                path.close({"p"}, SCOPES | {"td", "li"})
+            node = path.nodes[-1]
+            child = Element(tag, node, is_furniture(tag, attributes, path))
             node.parts.append(child)
             every.append(child)
-            node = child
+            path.open(child)
     spare(every)
     return root, every
 

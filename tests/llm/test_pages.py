@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from countrypanel.llm.pages import extract, main_text
@@ -41,6 +43,14 @@ def test_deep_and_broken_markup_ends():
     main_text("<a href=\"" * 2000 + "<<<>>>" + "<p" * 2000)
 
 
+@pytest.mark.parametrize("part", ["<div></b>", "<a ", "<a<a", "<p><li><h1>", "<title>", "<a 'b>c'", "<b>", "<header>", "<!--", "</p ", "<ul><td><p>", "<a \"b>c\" '"])
+def test_long_broken_pages_take_seconds(part):
+    start = time.process_time()
+    for end in ("", "'", '"', "'>"):
+        main_text(part * (1_000_000 // len(part)) + end)
+    assert time.process_time() - start < 60
+
+
 def test_rows(spark):
     pages = spark.createDataFrame([(1, None, "u"), (2, "<p>a b</p>", None), (2, "<p>a b</p>", None)], "page_id long, html string, main string")
     rows = extract(pages, ["page_id", "main"], name="found").collect()
