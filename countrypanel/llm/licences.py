@@ -17,23 +17,31 @@ BASE_PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Further notice phrases, which add labels only.
+# Further notice phrases, which add labels only. Inside a longer one a phrase says nothing of its own.
 NOTICE_PHRASES = {
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
     "bsd license": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "apache 2 0": "apache",
     "isc license": "isc",
     "eclipse public license": "epl",
-    "creative commons attribution": "cc-by",
-    "cc by nc": "non-commercial",
-    "cc by nd": "no-derivatives",
-    "cc by sa": "share-alike",
     "cc0": "public-domain",
     "public domain": "public-domain",
     "all rights reserved": "proprietary",
     "permission is hereby granted free of charge": "mit",
 }
+# Short names that stand before a version, as in GPLv3 and GPL v3.
+VERSIONED = {"gpl": ("2", "3"), "lgpl": ("2", "3"), "agpl": ("3",)}
+# Names of Creative Commons licences, and the conditions that may follow them.
+ATTRIBUTION = ("cc by", "creative commons attribution", "creativecommons org licenses by")
+CONDITIONS = {
+    "non-commercial": ("nc", "noncommercial", "non commercial"),
+    "share-alike": ("sa", "sharealike", "share alike"),
+    "no-derivatives": ("nd", "noderivatives", "noderivs", "no derivatives"),
+}
 TAG = "spdx license identifier"
 # How freely a text under the label may be used, from 0 (not) to 1 (freely, at most with attribution).
 FREEDOM = {
@@ -107,12 +115,26 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
     return stack[0] if len(stack) == 1 else None
 
 
+def phrase_labels() -> dict[str, tuple[str, ...]]:
+    """Every phrase that is looked for, in lower-case words, with its labels."""
+    labels = {phrase: (label,) for phrase, label in NOTICE_PHRASES.items()}
+    for name, versions in VERSIONED.items():
+        labels |= {f"{name}{mark}{v}": (name,) for v in versions for mark in ("v", " v")}
+    for name in ATTRIBUTION:
+        labels[name] = ("cc-by",)
+        for first, forms in CONDITIONS.items():
+            labels |= {f"{name} {form}": (first,) for form in forms}
+        for second in ("share-alike", "no-derivatives"):
+            labels |= {f"{name} {a} {b}": ("non-commercial", second) for a in CONDITIONS["non-commercial"] for b in CONDITIONS[second]}
+    return labels | {phrase: (label,) for phrase, label in BASE_PHRASES.items()}
+
+
 def automaton():
     import ahocorasick
 
     found = ahocorasick.Automaton()
-    for phrase in {*BASE_PHRASES, *NOTICE_PHRASES, TAG}:
-        found.add_word(f" {phrase} ", phrase)
+    for phrase, labels in {**phrase_labels(), TAG: ()}.items():
+        found.add_word(f" {phrase} ", (phrase, labels))
     found.make_automaton()
     return found
 
@@ -122,21 +144,26 @@ def scan(text: bytes, phrases) -> tuple:
     # each byte as one character: phrases are ASCII, and places need no decoding
     line = b" " + b" ".join(words) + b" " if words else b""
     line = line.decode("latin-1")
-    starts, labels, freedom, tagged, at, spaces = [], set(), [], False, 0, 0
+    starts, tagged, at, spaces = [], False, 0, 0
     base: set[str] = set()
-    for end, phrase in phrases.iter(line):
+    notices: list[tuple[int, int, tuple[str, ...]]] = []
+    for end, (phrase, named) in phrases.iter(line):
         if phrase == TAG:
             tagged = True
             continue
-        label = BASE_PHRASES.get(phrase) or NOTICE_PHRASES[phrase]
-        labels.add(label)
-        freedom.append(FREEDOM[label])
+        start = end - len(phrase)
+        # of phrases with one end the longest comes first
+        if not (notices and notices[-1][1] == end):
+            while notices and notices[-1][0] >= start:
+                notices.pop()
+            notices.append((start, end, named))
         if phrase in BASE_PHRASES:
             # matches come by their ends, so the words before them are counted once
             spaces, at = spaces + line.count(" ", at, end), end
             starts.append(spaces - 1 - phrase.count(" "))
-            base.add(label)
-    expressions = []
+            base.update(named)
+    meant = {label for _, _, named in notices for label in named}
+    labels, freedom, expressions = base | meant, [FREEDOM[label] for label in meant], []
     if tagged:
         for written in EXPRESSION.findall(text.translate(LOWER_ASCII)):
             written = written.decode("utf-8", "replace").strip()

@@ -48,3 +48,21 @@ def test_expression_without_operand_has_no_value():
 def test_tag_adds_labels():
     text = b"# SPDX-License-Identifier: MIT OR GPL-2.0-only\ncode"
     assert licences.scan(text, licences.automaton())[5:7] == ("gpl,mit", 1.0)
+
+
+@pytest.mark.parametrize("text, labels, score", [
+    ("Creative Commons Attribution-NonCommercial 4.0", "non-commercial", 0.1),
+    ("Creative Commons Attribution-ShareAlike 4.0", "share-alike", 0.5),
+    ("Creative Commons Attribution 4.0", "cc-by", 1.0),
+    ("https://creativecommons.org/licenses/by-nc/4.0/", "non-commercial", 0.1),
+    ("https://creativecommons.org/licenses/by-nc-sa/4.0/", "non-commercial,share-alike", 0.1),
+    ("under CC BY-SA 3.0", "cc-by,share-alike", 0.5),
+    ("BSD 3-Clause License", "bsd", 1.0),
+    ("Apache 2.0", "apache", 1.0),
+    ("GPLv3", "gpl", 0.3),
+    ("LGPL v3", "lgpl", 0.6),
+    ("Creative Commons Attribution. Creative Commons Attribution-NoDerivs", "cc-by,no-derivatives", 0.1),
+    ("no licence", "", 0.0),
+])
+def test_names_of_licences(text, labels, score):
+    assert licences.scan(text.encode(), licences.automaton())[5:7] == (labels, score)
