@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import is_blank
@@ -13,6 +13,11 @@ from ..functions.parsing import is_blank
 KEY = ["iso3", "country", "year", "month"]
 
 
+def rejected_rows(df: DataFrame, code_column: str = "iso3") -> Column:
+    """Aggregate: how many rows of a table :func:`split_rejects` rejects."""
+    return F.count_if(is_blank(code_column)) if code_column in df.columns else F.lit(0).cast("long")
+
+
 def split_rejects(df: DataFrame, code_column: str = "iso3") -> tuple[DataFrame, DataFrame]:
     """Split rows into accepted and rejected on a never-null predicate over the country code.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.names import feature_label, snake
 from ..functions.parsing import is_blank, to_int
-from ..operators.keys import KEY, split_rejects
+from ..operators.keys import KEY, duplicate_rows_expr, split_rejects
 from ..operators.reshape import nan_to_null, sum_or_zero
 from ..sources import tables as t
 from . import presets as p
@@ -142,15 +142,9 @@ def alert_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cross-source
 
-def _clean_union(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    parts = [p.cleaned(spark, data_dir, pr.prefix).select(F.lit(pr.prefix).alias("source"), *columns)
-             for pr in p.PRESETS]
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 def source_coverage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country code: the clean sources covering it and the distinct months covered by any."""
-    rows = _clean_union(spark, data_dir, ["iso3", "year", "month"]).filter(
+    rows = p.clean_keys(spark, data_dir).filter(
         F.col("iso3").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull())
     agg = rows.groupBy("iso3").agg(
         F.array_sort(F.collect_set("source")).alias("sources"),
@@ -182,13 +176,12 @@ def country_name_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iso3_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clean source: duplicate (iso3, year, month) rows and codes carrying several spellings."""
-    rows = _clean_union(spark, data_dir, ["iso3", "country", "year", "month"])
-    dup = rows.groupBy("source").agg(
-        (F.count(F.lit(1)) - F.count_distinct(F.struct("iso3", "year", "month"))).alias("duplicate_grain_rows"))
-    names = (rows.groupBy("source", "iso3").agg(F.count_distinct(F.struct("country")).alias("_n"))
-             .groupBy("source").agg(F.count_if(F.col("_n") > 1).alias("codes_with_several_names")))
+    codes = p.clean_keys(spark, data_dir).groupBy("source", "iso3").agg(
+        duplicate_rows_expr(["year", "month"]).alias("_repeated"), F.count_distinct(F.struct("country")).alias("_names"))
+    found = codes.groupBy("source").agg(F.sum("_repeated").alias("duplicate_grain_rows"),
+                                        F.count_if(F.col("_names") > 1).alias("codes_with_several_names"))
     order = spark.createDataFrame([(pr.prefix,) for pr in p.PRESETS], "source string")
-    out = order.join(dup, "source", "left").join(names, "source", "left")
+    out = order.join(found, "source", "left")
     d = F.coalesce(F.col("duplicate_grain_rows"), F.lit(0)).cast("long")
     n = F.coalesce(F.col("codes_with_several_names"), F.lit(0)).cast("long")
     return out.select("source", d.alias("duplicate_grain_rows"), n.alias("codes_with_several_names"),

@@ -19,10 +19,6 @@ from . import presets as p
 from . import silver as s
 
 
-def _clean_tables(spark: SparkSession, data_dir: str) -> list[tuple[p.CleanPreset, DataFrame]]:
-    return [(pr, p.cleaned(spark, data_dir, pr.prefix)) for pr in p.PRESETS]
-
-
 Entries = Callable[[p.CleanPreset, Column, dict[str, Column]], list[Column]]
 
 
@@ -65,10 +61,9 @@ def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and code: first and last month, months present and months missing inside that span."""
-    parts = [df.filter(F.col("iso3").isNotNull() & _valid_period(df))
-             .select(F.lit(pr.prefix).alias("source"), "iso3", month_index("year", "month").alias("idx"))
-             for pr, df in _clean_tables(spark, data_dir)]
-    rows = reduce(lambda a, b: a.unionByName(b), parts)
+    keys = p.clean_keys(spark, data_dir)
+    rows = (keys.filter(F.col("iso3").isNotNull() & _valid_period(keys))
+            .select("source", "iso3", month_index("year", "month").alias("idx")))
     agg = rows.groupBy("source", "iso3").agg(
         F.min("idx").alias("lo"), F.max("idx").alias("hi"), F.count_distinct("idx").alias("months_seen"))
 

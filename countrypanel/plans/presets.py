@@ -9,6 +9,7 @@ passes through, or pivots and carries annual values to months.  A cleaning is a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -197,6 +198,16 @@ def conflict_rollups(conflict_silver_rows: DataFrame) -> DataFrame:
     return accepted.groupBy(*KEY).agg(*aggs)
 
 
+def clean_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``source`` and key of every row of the nine clean tables; the event workbooks share one scan."""
+    events = conflict_rollups(s.conflict_silver_of(spark, data_dir))
+    sources = F.array(*[F.when(F.col(f"{prefix}_events").isNotNull(), prefix) for prefix in CONFLICT_PRESETS])
+    parts = [events.select(F.explode(F.array_compact(sources)).alias("source"), *KEY)]
+    parts += [cleaned(spark, data_dir, pr.prefix).select(F.lit(pr.prefix).alias("source"), *KEY)
+              for pr in PRESETS if pr.prefix not in CONFLICT_PRESETS]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def civilian_targeting_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly country totals of events and fatalities from the civilian targeting workbook."""
     return cleaned(spark, data_dir, CIVILIAN_TARGETING)

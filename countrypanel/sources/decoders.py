@@ -35,21 +35,23 @@ _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
-def decode_text(content: bytes) -> str:
-    """UTF-8 text without a leading byte-order mark."""
-    text = content.decode("utf-8", errors="replace")
-    return text[1:] if text.startswith("﻿") else text
+def first_line(content: bytes) -> str:
+    end = content.find(b"\n")
+    return (content if end < 0 else content[:end]).decode("utf-8", errors="replace").strip()
 
 
 def is_lfs_pointer(content: bytes) -> bool:
-    first = content.split(b"\n", 1)[0].decode("utf-8", errors="replace").strip()
-    return first == LFS_SIGNATURE
+    return first_line(content) == LFS_SIGNATURE
 
 
 def csv_records(content: bytes) -> Iterator[list[str]]:
-    """CSV records (comma, double quotes with doubled-quote escape, quoted newlines allowed)."""
+    """CSV records (comma, double quotes with doubled-quote escape, quoted newlines allowed).
+
+    The bytes are decoded as records are asked for, without a leading byte-order mark.
+    """
     csv.field_size_limit(sys.maxsize)
-    return (record for record in csv.reader(io.StringIO(decode_text(content), newline="")) if record)
+    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors="replace", newline="")
+    return (record for record in csv.reader(text) if record)
 
 
 def header_fields(content: bytes) -> list[str]:
@@ -57,7 +59,7 @@ def header_fields(content: bytes) -> list[str]:
     if not content:
         return []
     if is_lfs_pointer(content):
-        return [content.split(b"\n", 1)[0].decode("utf-8", errors="replace").strip()]
+        return [first_line(content)]
     for record in csv_records(content):
         return [f.strip() for f in record]
     return []

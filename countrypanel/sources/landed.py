@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import snake
+from ..session import shared_dir
 from . import decoders
 from . import tables as t
 
@@ -29,16 +30,29 @@ def _kind() -> F.Column:
 def discover(files: DataFrame, folder: str = "landed files") -> DataFrame:
     """Input files by extension in processing order: workbooks first, then CSV files, each by path.
 
-    Only the file listing is read.  The listing has one row per file, so the ranking
-    window runs over file names, never over data.  Raises when no file qualifies.
+    Only the file listing is read, never the files' content.  Raises when no file qualifies.
     """
     listed = (files.select("path", "file_name", F.col("length").alias("bytes"))
               .withColumn("kind", _kind()).filter(F.col("kind").isNotNull()))
     if listed.limit(1).count() == 0:
         raise FileNotFoundError(f"no .xlsx or .csv input files in {folder}")
-    order = Window.orderBy(F.when(F.col("kind") == "xlsx", 0).otherwise(1), F.col("path"))
-    return listed.select("path", "file_name", "kind", "bytes",
-                         F.row_number().over(order).cast("long").alias("position"))
+    return numbered(listed.orderBy(F.when(F.col("kind") == "xlsx", 0).otherwise(1), F.col("path")), "position")
+
+
+def numbered(ordered: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a sorted table from 1 without bringing them into one task.
+
+    The sorted parts are checkpointed, so that their order stands; a row's number is its place in its part after the
+    rows of all earlier parts, of which only the sizes are put in one place.
+    """
+    shared_dir(ordered.sparkSession)
+    rows = ordered.checkpoint().withColumn("_id", F.monotonically_increasing_id())
+    rows = rows.withColumn("_part", F.shiftright("_id", 33))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_part").agg(F.count("*").alias("_rows"))
+    before = sizes.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return rows.join(before, "_part").select(*ordered.columns, place.alias(name))
 
 
 def file_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import io
+import tracemalloc
 import zipfile
 
 import pytest
 
-from countrypanel.sources import landed
+from countrypanel.sources import decoders, landed
 
 POINTER = b"version https://git-lfs.github.com/spec/v1\noid sha256:abc\nsize 613450406\n"
 # Made-up CSV: byte-order mark, padded headers, doubled quotes, a quoted newline and null tokens.
@@ -149,3 +150,18 @@ def test_conversion_manifest_and_silver(spark, files, tmp_path):
     assert manifest[("in/a/awkward.csv", None)] == ("normalized", 2, "awkward__country_month_year")
     book = conversion.silver_table(spark, out, "in/d/book.xlsx").collect()
     assert [(r.source_sheet_name, r.hrp_status, r.country, r.year, r.unnamed_2) for r in book] == [("HRP_1", "hrp", "Ithãna", None, "2021")]
+
+
+def test_header_of_a_large_file_needs_little_memory():
+    content = b"\xef\xbb\xbfa, b\n" + b"1,2\n" * 5_000_000
+    tracemalloc.start()
+    assert decoders.header_fields(content) == ["a", "b"]
+    assert tracemalloc.get_traced_memory()[1] < 1_000_000
+    tracemalloc.stop()
+
+
+def test_rows_are_numbered_over_all_parts(spark):
+    names = [f"{i:04d}" for i in range(1000)]
+    rows = spark.createDataFrame([(n,) for n in names[::-1]], "name string").repartition(7)
+    found = landed.numbered(rows.orderBy("name"), "place").collect()
+    assert {r["name"]: r["place"] for r in found} == {n: i for i, n in enumerate(names, 1)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from countrypanel.plans import eda, presets
+from countrypanel.plans import analysis, assembly, cleaning, eda, presets
 from countrypanel.plans.silver import CONFLICT_WORKBOOKS
 
 
@@ -47,3 +47,34 @@ def test_negative_counts_are_found(spark, folder, tmp_path):
     sums = presets.cleaned(spark, str(tmp_path), presets.DEMONSTRATION).toPandas()
     assert checks[presets.DEMONSTRATION, "events_nonnegative"].violations == (sums["events"] < 0).sum() > 0
     assert checks[presets.CIVILIAN_TARGETING, "fatalities_nonnegative"].passed
+
+
+def test_assembly_report_and_one_scan_of_the_events(spark, folder):
+    panel = assembly.feature_table(spark, folder).toPandas()
+    key = ["iso3", "country", "year", "month"]
+    report = {r.source_file: r for r in assembly.assembly_report(spark, folder).collect()}
+    assert len(report) == len(presets.PRESETS)
+    for preset in presets.PRESETS:
+        rows = presets.cleaned(spark, folder, preset.prefix).toPandas()
+        row = report[preset.output_name]
+        repeated = int(rows.duplicated(key).sum())
+        assert (row.input_rows, row.duplicate_key_rows, row.key_unique) == (len(rows), repeated, repeated == 0)
+        assert row.feature_columns == sum(c.startswith(f"{preset.prefix}_") for c in panel.columns)
+        assert (row.assembled_rows, row.assembled_columns) == panel.shape
+        assert row.assembled_duplicate_key_rows == panel.duplicated(key).sum()
+    for query in (analysis.iso3_grain_check, analysis.source_coverage_matrix, eda.temporal_coverage):
+        plan = query(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 7 and plan.count("workbook#") > 0
+
+
+def test_cleaning_counts_rejects(spark, folder, tmp_path):
+    run = cleaning.clean_sources(spark, folder, str(tmp_path / "run"))
+    report = {r.source_file: r for r in run.report.collect()}
+    rejects = spark.read.parquet(run.rejects_path).groupBy("source_file").count().collect()
+    assert sum(r["count"] for r in rejects) > 0
+    found = {r["source_file"]: r["count"] for r in rejects}
+    for preset in presets.PRESETS:
+        row = report[preset.silver_name]
+        assert row.status == "ok" and row.rejected_rows == found.get(preset.silver_name, 0)
+        assert row.input_rows == preset.silver(spark, folder).count()
+        assert row.output_rows == spark.read.parquet(run.clean_path(preset.prefix)).count()
