@@ -43,23 +43,35 @@ def infer_key_columns(columns: list[str]) -> dict[str, str | None]:
             for role, names in KEY_CANDIDATES.items()}
 
 
+# Value classes in reporting order; a set of them is a number with one bit each, so that sets merge as plain numbers.
+CLASSES = ("boolean", "date", "double", "integer", "string", "timestamp")
+CLASS_BIT = {name: 1 << i for i, name in enumerate(CLASSES)}
+
+
+def class_names_sql(bits: str) -> str:
+    """SQL for the '|'-joined names of a set of value classes; empty for null."""
+    names = ", ".join(f"CASE WHEN {bits} & {bit} > 0 THEN '{name}' END" for name, bit in CLASS_BIT.items())
+    return f"array_join(array({names}), '|')"
+
+
 def value_class_sql(field: T.StructField) -> str:
-    """SQL class of each non-null value: the column type, or for text the form of the text."""
+    """SQL class, as its bit, of each non-null value: the column type, or for text the form of the text."""
     c = name_sql(field.name)
     dt = field.dataType
     for types, name in (((T.IntegerType, T.LongType, T.ShortType, T.ByteType), "integer"),
                         ((T.DoubleType, T.FloatType, T.DecimalType), "double"), ((T.BooleanType,), "boolean"),
                         ((T.DateType,), "date"), ((T.TimestampType, T.TimestampNTZType), "timestamp")):
         if isinstance(dt, types):
-            return f"CASE WHEN {c} IS NOT NULL THEN '{name}' END"
+            return f"CASE WHEN {c} IS NOT NULL THEN {CLASS_BIT[name]} END"
     text = f"cast({c} as string)"
-    # Only text starting like a number (after blanks) can be one: a cheap first-character
-    # test spares the regular expressions for words, which most text values are.
-    numeric_start = f"substr(ltrim({text}), 1, 1) IN ('0','1','2','3','4','5','6','7','8','9','+','-','.')"
+    # The first character after blanks tells most text values from numbers and truth values, without their costlier tests.
+    first = f"ascii(ltrim({text}))"
+    numeric_start = f"{first} BETWEEN {ord('+')} AND {ord('9')}"
+    truth_start = f"{first} IN ({', '.join(str(ord(x)) for x in 'TtFf')})"
     return (f"CASE WHEN {c} IS NULL THEN NULL "
-            f"WHEN {numeric_start} AND rlike({text}, {lit_sql(r'^\s*[+-]?[0-9]+\s*$')}) THEN 'integer' "
-            f"WHEN {numeric_start} AND rlike({text}, {lit_sql(rf'^\s*{NUMBER_PATTERN}\s*$')}) THEN 'double' "
-            f"WHEN lower(trim({text})) IN ('true', 'false') THEN 'boolean' ELSE 'string' END")
+            f"WHEN {numeric_start} AND rlike({text}, {lit_sql(r'^\s*[+-]?[0-9]+\s*$')}) THEN {CLASS_BIT['integer']} "
+            f"WHEN {numeric_start} AND rlike({text}, {lit_sql(rf'^\s*{NUMBER_PATTERN}\s*$')}) THEN {CLASS_BIT['double']} "
+            f"WHEN {truth_start} AND lower(trim({text})) IN ('true', 'false') THEN {CLASS_BIT['boolean']} ELSE {CLASS_BIT['string']} END")
 
 
 def profile(df: DataFrame, datasets: list[str]) -> DataFrame:
@@ -74,7 +86,7 @@ def profile(df: DataFrame, datasets: list[str]) -> DataFrame:
             f"named_struct('column_name', {lit_sql(f.name)}, 'observed_dtypes', {classes(f)}, 'missing_count', {missing(f)})"
             for f in fields) + ")")
 
-    counted = per_column(lambda f: f"array_join(array_sort(collect_set({value_class_sql(f)})), '|')", lambda f: f"count_if({name_sql(f.name)} IS NULL)")
+    counted = per_column(lambda f: class_names_sql(f"bit_or({value_class_sql(f)})"), lambda f: f"count_if({name_sql(f.name)} IS NULL)")
     aggs = [F.count(F.lit(1)).alias("row_count"), counted.alias("columns")]
     if year:
         aggs += [F.min(to_number(year)).alias("_ymin"), F.max(to_number(year)).alias("_ymax")]
