@@ -155,3 +155,15 @@ def test_upsert_merge_is_order_free_and_idempotent(spark, small):
     for root in (root_a, root_b):
         got = sorted(map(tuple, upsert.current_table(spark, root).collect()), key=repr)
         assert got == expected
+
+
+def plan_of(spark, df):
+    df.createOrReplaceTempView("planned")
+    return spark.sql("EXPLAIN SELECT * FROM planned").first()[0]
+
+
+def test_current_rows_are_chosen_after_the_shuffle(spark, small):
+    from countrypanel.plans import upsert
+
+    plan = plan_of(spark, upsert.conflict_snapshot_upsert(spark, small))
+    assert plan.count("Exchange") == 1 and plan.rindex("min_by") < plan.index("Exchange")
