@@ -167,3 +167,15 @@ def test_current_rows_are_chosen_after_the_shuffle(spark, small):
 
     plan = plan_of(spark, upsert.conflict_snapshot_upsert(spark, small))
     assert plan.count("Exchange") == 1 and plan.rindex("min_by") < plan.index("Exchange")
+
+
+def test_partitioned_tables_are_written_without_sorting(spark, small):
+    from countrypanel.plans import silver
+
+    silver.silver(spark, small, "covid_daily").select("country", "source_dataset").createOrReplaceTempView("planned")
+    folder = tempfile.mkdtemp(prefix="planned-")
+    spark.sql(f"CREATE TABLE planned_table (country string, source_dataset string) USING parquet PARTITIONED BY (source_dataset) LOCATION '{folder}'")
+    try:
+        assert "Sort" not in spark.sql("EXPLAIN INSERT INTO planned_table SELECT * FROM planned").first()[0]
+    finally:
+        spark.sql("DROP TABLE planned_table")
