@@ -179,3 +179,13 @@ def test_partitioned_tables_are_written_without_sorting(spark, small):
         assert "Sort" not in spark.sql("EXPLAIN INSERT INTO planned_table SELECT * FROM planned").first()[0]
     finally:
         spark.sql("DROP TABLE planned_table")
+
+
+def test_workbook_and_sheet_names_follow_one_rule(spark):
+    from countrypanel.functions.names import snake_name
+    from countrypanel.operators.standardize import hrp_status
+
+    sheets = ["Non_HRP", "HRP_1", " hrp - 2", "non hrp", "HRP", "HRP_", "HRP1", "xHRP_1", "Non_HRP_2", "nonhrp", "_Non__HRP_", "ÄHRP ü3", "", None]
+    got = [r[0] for r in spark.createDataFrame([(s,) for s in sheets], "s string").select(hrp_status("s")).collect()]
+    names = [None if s is None else snake_name(s) for s in sheets]
+    assert got == [None if n is None else "non_hrp" if n == "non_hrp" else "hrp" if n.startswith("hrp_") else None for n in names]
