@@ -54,17 +54,46 @@ def test_table_draws_follow_the_seating_rule():
 
 
 def test_probabilities_sum_to_one(spark):
-    docs = spark.createDataFrame([("a b a c d. a b",), ("b a d. c c a",)], "text string")
-    words = lm.stored(lm.word_counts(docs, "text"))
-    model = lm.train(words)
-    rows = lm.predictions(words, model).collect()
-    samples = range(lm.BURN_IN + 1, lm.BURN_IN + lm.SAMPLES + 1)
-    parent = sum(r["parent"] for r in rows) + np.mean([model.parent(k, 0, 0) for k in samples])
-    assert parent == pytest.approx(1)
-    backing = np.mean([model.backing(k) for k in samples], axis=0)
-    for c in range(lm.CONTEXTS):
-        own = sum(dict(zip(r["contexts"], r["own"])).get(c, 0.0) for r in rows)
-        assert own + backing[c] == pytest.approx(1, abs=1e-6)
+    docs = spark.createDataFrame([("a b a c d. a b", False), ("b a d. c c a", False), ("c e", True)], "text string, held_out boolean")
+    model = lm.Model(docs, "held_out", "text")
+    samples = range(lm.BURN_IN, lm.BURN_IN + lm.SAMPLES + 1)
+    row, = model.seated(list(samples)).collect()
+    words, first, second, count, known = lm.opened(row.asDict(recursive=True))
+    assert count.max() > 1
+    # e occurs in no training text and has the share of all unseen words
+    size = len(words)
+    counts = np.zeros((size, size), np.int64)
+    counts[first, second] = count
+    chances = model.restaurants.chances(row["block"], *np.divmod(np.arange(size * size), size), counts.ravel(), known)
+    assert chances.min() > 0
+    assert chances.reshape(size, size).sum(axis=1) == pytest.approx(np.ones(size))
+
+
+def test_true_word_order_scores_above_a_senseless_one(spark):
+    # made-up phrases; all first words end in the same letter, and so do all second words
+    phrases = ["red car", "bad bar", "odd jar", "mad tar"]
+    swapped = ["red bar", "bad car", "odd tar", "mad jar"]
+    texts = [(i, p, False) for i, p in enumerate(phrases * 20)] + [(100 + i, p, True) for i, p in enumerate(phrases + swapped)]
+    rows = {r["doc_id"]: r for r in lm.score(spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")).collect()}
+    for i in range(4):
+        assert rows[100 + i]["score"] > rows[104 + i]["score"] + 1
+        assert rows[100 + i]["base_score"] == pytest.approx(rows[104]["base_score"])
+
+
+def test_scores_do_not_depend_on_how_pairs_are_spread(spark, monkeypatch):
+    rng = random.Random(2)
+    texts = [(i, " ".join(rng.choices("abcdefgh", range(1, 9), k=40)), i % 10 == 0) for i in range(100)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")
+    one = {r["doc_id"]: r for r in lm.score(docs).collect()}
+    monkeypatch.setattr(lm, "BLOCK_TOKENS", 400)
+    monkeypatch.setattr(lm, "HOME_BLOCKS", 3)
+    many = {r["doc_id"]: r for r in lm.score(docs).collect()}
+    assert len(many) == len(texts)
+    for i, row in one.items():
+        assert (row["n_tokens"], row["n_known"]) == (many[i]["n_tokens"], many[i]["n_known"])
+        assert many[i]["base_score"] == pytest.approx(row["base_score"])
+        # the tables are drawn anew
+        assert many[i]["score"] == pytest.approx(row["score"], rel=0.02)
 
 
 def test_empty_table(spark):
