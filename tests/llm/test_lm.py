@@ -96,6 +96,16 @@ def test_scores_do_not_depend_on_how_pairs_are_spread(spark, monkeypatch):
         assert many[i]["score"] == pytest.approx(row["score"], rel=0.02)
 
 
+def test_texts_are_read_only_to_learn(spark, tmp_path):
+    path = str(tmp_path / "texts")
+    texts = [("a", "x y x"), ("a", "y"), (None, "x y"), ("b", None)]
+    spark.createDataFrame([(k, t, False) for k, t in texts], "name string, text string, held_out boolean").write.parquet(path)
+    scores = lm.score(spark.read.parquet(path), key="name")
+    # the blocks of pairs know their places, so no text is taken apart and shuffled again
+    assert not [f for f in scores.inputFiles() if path in f]
+    assert sorted((str(r["name"]), r["n_tokens"]) for r in scores.collect()) == [("None", 3), ("a", 2), ("a", 4), ("b", 1)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, held_out boolean")
     assert lm.score(docs).count() == 0
